@@ -1,0 +1,30 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limits under which a dimension is shipped to every task.
+DIMENSION_BROADCAST_ROWS = 2_000_000
+NEAREST_BROADCAST_ROWS = 500_000
+
+
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
+    """Broadcast ``df`` when a size bound for it has been established."""
+    return F.broadcast(df) if bounded else df
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops reading at ``max_rows + 1``
+    rows).  Larger inputs are returned unchanged, so Spark plans a shuffle
+    join instead and adaptive execution can still split skewed partitions.
+    """
+    return broadcast_if(df, is_bounded(df, max_rows))
