@@ -7,11 +7,25 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from celltrail.operators import cleaning, congestion, spatial
+from pyspark.sql import functions as F
+
+from celltrail.operators import (
+    cleaning,
+    congestion,
+    itinerary,
+    publishing,
+    serving,
+    spatial,
+    stays,
+    summaries,
+    tasks,
+)
 from celltrail.operators.motion import with_motion
 from celltrail.plans import pipelines
-from celltrail.sources import tables
+from celltrail.sources import saved_points, tables
+
+DEFAULT_TASK_ID = 5913  # a travel-mode task with both window bounds
+SNAPSHOT_TIME = "235959"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +40,19 @@ def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_transit_stops(spark, tables.table_path(data_dir, "transit_stops"))
 
 
+def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_analysis_tasks(spark, tables.table_path(data_dir, "analysis_tasks"))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_lookup_requests(spark, tables.table_path(data_dir, "lookup_requests"))
+
+
+def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.read_trip_point_lines(spark, tables.table_path(data_dir, "trip_point_lines"))
+    return saved_points.parse_saved_points(lines)
+
+
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.build_positions(_raw(spark, data_dir), _towers(spark, data_dir))
 
@@ -116,3 +143,217 @@ def station_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         congestion.transit_observations(points(spark, data_dir, corrected=True)), stops, corrected=True
     )
     return congestion.station_peak_hour(measured)
+
+
+def home_work_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workplace and residence coordinates, single-gap duration rule."""
+    return stays.home_work_places(points(spark, data_dir))
+
+
+def home_work_places_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workplace and residence coordinates from stays whose whole run exceeds ten minutes."""
+    return stays.home_work_places(points(spark, data_dir), corrected=True)
+
+
+def stay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal stay with start, end, place and dwell."""
+    return stays.stay_runs(points(spark, data_dir))
+
+
+def stay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with long stays, by workplace and residence."""
+    return stays.stay_hotspots(points(spark, data_dir))
+
+
+def commute_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers per residence tower and workplace tower."""
+    return stays.commute_flows(points(spark, data_dir))
+
+
+def daily_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed itinerary and night flag per subscriber."""
+    return itinerary.daily_itineraries(points(spark, data_dir))
+
+
+def daily_itineraries_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed itinerary where every stay keeps both ends."""
+    return itinerary.daily_itineraries(points(spark, data_dir), corrected=True)
+
+
+def night_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deep-night moves per subscriber and the night-traveller flag."""
+    return itinerary.night_travellers(points(spark, data_dir))
+
+
+def night_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All points of subscribers who moved in deep night."""
+    return itinerary.night_trajectories(points(spark, data_dir))
+
+
+def subscriber_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber: points, span, distance, moving time, points per mode."""
+    return summaries.subscriber_daily_summary(points(spark, data_dir))
+
+
+def mode_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel mode mix by hour of day."""
+    return summaries.mode_share_by_hour(points(spark, data_dir))
+
+
+def transit_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of one moving mode."""
+    return summaries.transit_trip_legs(points(spark, data_dir))
+
+
+def radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each subscriber ranged."""
+    return summaries.radius_of_gyration(positions(spark, data_dir))
+
+
+def signalling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest silence and silences over an hour per subscriber."""
+    return summaries.signalling_gaps(positions(spark, data_dir))
+
+
+def pingpong_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers bouncing between two cells within a minute."""
+    return summaries.pingpong_handovers(positions(spark, data_dir))
+
+
+def top_signalling_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred subscribers with the most valid records."""
+    return summaries.top_signalling_subscribers(cleaning.clean_signals(_raw(spark, data_dir)))
+
+
+def tower_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct subscribers per cell and local hour."""
+    return summaries.tower_hourly_load(cleaning.clean_signals(_raw(spark, data_dir)))
+
+
+def task_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task's parameters parsed into its time window."""
+    return tasks.task_parameters(_tasks(spark, data_dir))
+
+
+def positions_in_task_window(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Positions inside one task's time window."""
+    start, end = tasks.task_window(_tasks(spark, data_dir), task_id)
+    return tasks.restrict_to_window(positions(spark, data_dir), start, end)
+
+
+def travel_mode_job(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Labelled points of one task's window (motion restarts at the window's start)."""
+    window = positions_in_task_window(spark, data_dir, task_id)
+    return pipelines.classify_trips(window, _towers(spark, data_dir), _stops(spark, data_dir))
+
+
+def parse_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved trajectory lines read back as typed points."""
+    return _saved(spark, data_dir)
+
+
+def export_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled points as saved text lines, ordered by numeric subscriber id and time."""
+    return saved_points.export_point_lines(points(spark, data_dir))
+
+
+def congestion_from_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station congestion restarted from saved lines."""
+    return congestion.station_hour_speed(
+        congestion.transit_observations(_saved(spark, data_dir), speed_col="speed"), _stops(spark, data_dir)
+    ).orderBy("name", "slot")
+
+
+def places_from_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workplaces and residences restarted from saved lines."""
+    return stays.home_work_places(_saved(spark, data_dir))
+
+
+def itineraries_from_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itineraries and night flags restarted from saved lines."""
+    return itinerary.daily_itineraries(_saved(spark, data_dir), speed_col="speed")
+
+
+def publish_congestion_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion entries for the serving store (database 0)."""
+    return publishing.congestion_kv(station_congestion(spark, data_dir))
+
+
+def publish_places_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place entries for the serving store (database 1)."""
+    return publishing.places_kv(home_work_places(spark, data_dir))
+
+
+def publish_itinerary_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itinerary entries for the serving store (database 2)."""
+    return publishing.itinerary_kv(daily_itineraries(spark, data_dir))
+
+
+def publish_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving indexes (database 4): time axis, initial positions, per person, second, station, point."""
+    pos = positions(spark, data_dir)
+    pts = pipelines.classify_trips(pos, _towers(spark, data_dir), _stops(spark, data_dir))
+    return publishing.serving_index_entries(pos, pts, _stops(spark, data_dir))
+
+
+def serving_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store holding the as-written congestion and places, updated with the corrected ones."""
+    old = publishing.as_entries(
+        publish_congestion_kv(spark, data_dir).unionByName(publish_places_kv(spark, data_dir))
+    ).withColumn("version", F.lit(1).cast("bigint"))
+    new = publishing.as_entries(
+        publishing.congestion_kv(station_congestion_corrected(spark, data_dir)).unionByName(
+            publishing.places_kv(home_work_places_corrected(spark, data_dir))
+        )
+    ).withColumn("version", F.lit(2).cast("bigint"))
+    return publishing.upsert_entries(old, new)
+
+
+def time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct position timestamps."""
+    return serving.time_axis(positions(spark, data_dir))
+
+
+def initial_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's first position."""
+    return serving.initial_positions(positions(spark, data_dir))
+
+
+def positions_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber, timestamp -> coordinate."""
+    return serving.positions_by_subscriber(positions(spark, data_dir))
+
+
+def positions_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per timestamp, subscriber -> coordinate."""
+    return serving.positions_by_tick(positions(spark, data_dir))
+
+
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One coordinate per stop name (last listed row wins)."""
+    return serving.station_directory(_stops(spark, data_dir))
+
+
+def nearby_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per point, each nearby stop name with its distance."""
+    return serving.nearby_index(points(spark, data_dir))
+
+
+def nearby_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged nearby-station requests answered from the labelled points."""
+    return serving.nearby_lookup(_requests(spark, data_dir), points(spark, data_dir))
+
+
+def position_snapshot(spark: SparkSession, data_dir: str, hhmmss: str = SNAPSHOT_TIME) -> DataFrame:
+    """Everyone's position at a time of day, as the serving endpoint answers."""
+    return serving.position_snapshot(positions(spark, data_dir), hhmmss)
+
+
+def position_snapshot_corrected(spark: SparkSession, data_dir: str, hhmmss: str = SNAPSHOT_TIME) -> DataFrame:
+    """Everyone's last known position at or before a time of day."""
+    return serving.position_snapshot(positions(spark, data_dir), hhmmss, corrected=True)
+
+
+def resolve_snapshot_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged snapshot requests validated and resolved to ticks."""
+    return serving.resolve_snapshot_ticks(_requests(spark, data_dir), positions(spark, data_dir))
