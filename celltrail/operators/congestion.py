@@ -49,36 +49,48 @@ def stop_names(stops: DataFrame) -> DataFrame:
     )
 
 
-def station_hour_speed(observations: DataFrame, stops: DataFrame, corrected: bool = False) -> DataFrame:
-    """Per (name, slot): n_obs, sum_speed, avg_speed (half-even, 4 places), level, lon, lat.
+def observation_sums(observations: DataFrame, stops: DataFrame, corrected: bool = False, by: list[str] | None = None) -> DataFrame:
+    """Per (by..., name, slot): ``n_obs`` and ``sum_u``, the speed sum in 0.0001 units.
 
     As the original job does it, an observation counts once per stop row
     carrying its name, which multiplies both the sum and the count; the
     ``corrected`` form counts it once.  The weighting is a broadcast join on
-    the small per-name table instead of a fan-out of observations.
+    the small per-name table instead of a fan-out of observations, and the
+    sums are exact integers, so partial sums can be merged in any order.
     """
-    names = broadcast_if_bounded(stop_names(stops))
+    names = broadcast_if_bounded(stop_names(stops).select("name", "rows"))
     weight = F.lit(1).cast("bigint") if corrected else F.col("rows")
     weighted = observations.join(names, "name", "inner").select(
-        "name", "slot", weight.alias("w"), (to_units("speed") * weight).alias("u")
+        *(by or []), "name", "slot", weight.alias("w"), (to_units("speed") * weight).alias("u")
+    )
+    return weighted.groupBy(*(by or []), "name", "slot").agg(
+        F.sum("w").cast("bigint").alias("n_obs"), F.sum("u").cast("bigint").alias("sum_u")
     )
-    agg = weighted.groupBy("name", "slot").agg(
-        F.sum("w").alias("n_obs"), F.sum("u").alias("sum_u")
+
+
+def grade(sums: DataFrame, stops: DataFrame) -> DataFrame:
+    """Turn (name, slot, n_obs, sum_u) into the congestion row with coordinate and level."""
+    coords = broadcast_if_bounded(
+        stop_names(stops).select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
     )
-    coords = names.select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
     avg = units_to_double(div_half_even("sum_u", "n_obs"))
-    return agg.join(coords, "name", "inner").select(
+    return sums.join(coords, "name", "inner").select(
         "name",
         "slot",
         "lon",
         "lat",
         units_to_double("sum_u").alias("sum_speed"),
-        F.col("n_obs").cast("bigint").alias("n_obs"),
+        "n_obs",
         avg.alias("avg_speed"),
         congestion_level(avg).alias("level"),
     )
 
 
+def station_hour_speed(observations: DataFrame, stops: DataFrame, corrected: bool = False) -> DataFrame:
+    """Per (name, slot): lon, lat, sum_speed, n_obs, avg_speed (half-even, 4 places), level."""
+    return grade(observation_sums(observations, stops, corrected), stops)
+
+
 def station_congestion(points: DataFrame, stops: DataFrame, corrected: bool = False) -> DataFrame:
     """Congestion per stop name and hour slot, ordered by name then slot."""
     return station_hour_speed(transit_observations(points), stops, corrected).orderBy("name", "slot")

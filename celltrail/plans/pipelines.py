@@ -49,23 +49,33 @@ def coordinate_stops(towers: DataFrame, stops: DataFrame, k: int = K_NEAREST) ->
     )
 
 
-def attach_nearest(df: DataFrame, towers: DataFrame, stops: DataFrame, k: int = K_NEAREST) -> DataFrame:
+def attach_nearest(
+    df: DataFrame, towers: DataFrame, stops: DataFrame, k: int = K_NEAREST, nearest: DataFrame | None = None
+) -> DataFrame:
     """Add each point's nearest stops by its coordinate.
 
-    The per-coordinate table has at most one row per tower, so it is
-    broadcast when the tower list is within the broadcast limit.
+    ``nearest`` may be a precomputed :func:`coordinate_stops` table (jobs
+    that classify repeatedly compute it once).  The per-coordinate table has
+    at most one row per tower, so it is broadcast when the tower list is
+    within the broadcast limit.
     """
-    near = broadcast_if(coordinate_stops(towers, stops, k), is_bounded(towers, NEAREST_BROADCAST_ROWS))
+    table = nearest if nearest is not None else coordinate_stops(towers, stops, k)
+    near = broadcast_if(table, is_bounded(towers, NEAREST_BROADCAST_ROWS))
     return df.join(near, ["lon", "lat"], "left").withColumn(
         "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
     )
 
 
 def classify_trips(
-    positions: DataFrame, towers: DataFrame, stops: DataFrame, corrected: bool = False, key: str = "imsi"
+    positions: DataFrame,
+    towers: DataFrame,
+    stops: DataFrame,
+    corrected: bool = False,
+    key: str = "imsi",
+    nearest: DataFrame | None = None,
 ) -> DataFrame:
     """Label every position with motion, its six nearest stops, a travel mode and a damped speed."""
-    pts = attach_nearest(with_motion(positions, key), towers, stops)
+    pts = attach_nearest(with_motion(positions, key), towers, stops, nearest=nearest)
     return classify(pts, key, corrected).select(*POINT_COLUMNS)
 
 

@@ -23,6 +23,8 @@ from celltrail.operators import (
 from celltrail.operators.motion import with_motion
 from celltrail.plans import pipelines
 from celltrail.sources import saved_points, tables
+from celltrail.streaming import jobs as stream_jobs
+from celltrail.streaming import keyed_log
 
 DEFAULT_TASK_ID = 5913  # a travel-mode task with both window bounds
 SNAPSHOT_TIME = "235959"
@@ -357,3 +359,62 @@ def position_snapshot_corrected(spark: SparkSession, data_dir: str, hhmmss: str
 def resolve_snapshot_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged snapshot requests validated and resolved to ticks."""
     return serving.resolve_snapshot_ticks(_requests(spark, data_dir), positions(spark, data_dir))
+
+
+def _run_stream(start, read, spark: SparkSession, data_dir: str, name: str, *static) -> DataFrame:
+    folder = keyed_log.job_folder(spark, name)
+    stream = stream_jobs.read_signal_stream(spark, tables.table_path(data_dir, "signal_records"))
+    query = start(spark, stream, *static, folder)
+    query.awaitTermination()
+    return read(spark, folder)
+
+
+def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions maintained by a streaming job, read once every record is in."""
+    return _run_stream(
+        stream_jobs.start_positions, stream_jobs.read_positions, spark, data_dir, "stream_positions", _towers(spark, data_dir)
+    )
+
+
+def stream_tower_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute load per cell maintained by a streaming job."""
+    return _run_stream(stream_jobs.start_tower_load, stream_jobs.read_tower_load, spark, data_dir, "stream_tower_load")
+
+
+def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's latest position, upserted by a streaming job."""
+    return _run_stream(
+        stream_jobs.start_latest_positions,
+        stream_jobs.read_latest_positions,
+        spark,
+        data_dir,
+        "stream_latest_positions",
+        _towers(spark, data_dir),
+    )
+
+
+def stream_station_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station congestion kept current by a streaming job."""
+    stops = _stops(spark, data_dir)
+    return _run_stream(
+        stream_jobs.start_trajectory_jobs,
+        lambda s, folder: stream_jobs.read_station_congestion(s, folder, stops),
+        spark,
+        data_dir,
+        "stream_station_congestion",
+        _towers(spark, data_dir),
+        stops,
+    )
+
+
+def stream_night_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Night-traveller alerts from a streaming job."""
+    return _run_stream(
+        stream_jobs.start_trajectory_jobs,
+        stream_jobs.read_night_alerts,
+        spark,
+        data_dir,
+        "stream_night_alerts",
+        _towers(spark, data_dir),
+        _stops(spark, data_dir),
+    )
