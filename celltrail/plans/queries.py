@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from celltrail.operators import (
     cleaning,
     congestion,
+    estimates,
+    forecast,
+    graph,
     itinerary,
+    learning,
     publishing,
     serving,
     spatial,
@@ -418,3 +422,52 @@ def stream_night_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         _towers(spark, data_dir),
         _stops(spark, data_dir),
     )
+
+
+def handover_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells grouped into areas linked by direct moves within five minutes."""
+    return graph.handover_components(positions(spark, data_dir))
+
+
+def stay_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-stay towers merged into workplace and residence places."""
+    return graph.stay_point_clusters(stays.labelled_long_runs(points(spark, data_dir)))
+
+
+def approx_tower_hour_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and sketched distinct subscribers per cell and hour."""
+    return estimates.approx_tower_hour_subscribers(cleaning.clean_signals(_raw(spark, data_dir)))
+
+
+def approx_station_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile transit speed per stop name."""
+    return estimates.approx_station_speed_quantiles(congestion.transit_observations(points(spark, data_dir)))
+
+
+def sampled_station_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected station congestion from a hashed tenth of subscribers."""
+    sample = estimates.sample_subscribers(positions(spark, data_dir))
+    stops = _stops(spark, data_dir)
+    pts = pipelines.classify_trips(sample, _towers(spark, data_dir), stops, corrected=True)
+    measured = congestion.station_hour_speed(congestion.transit_observations(pts), stops, corrected=True)
+    return measured.select("name", "slot", F.col("n_obs").alias("n_obs_sample"), "avg_speed", "level")
+
+
+def approx_top_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest cells by valid records."""
+    return estimates.approx_top_towers(cleaning.clean_signals(_raw(spark, data_dir)))
+
+
+def travel_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on saved labelled points, save the model, predict held-out subscribers."""
+    saved = _saved(spark, data_dir)
+    model = learning.train_mode_model(saved)
+    model.write().overwrite().save(keyed_log.job_folder(spark, "travel_mode_model"))
+    return learning.predict_held_out(model, saved)
+
+
+def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day speed and level per stop name and slot from the observed day."""
+    stops = _stops(spark, data_dir)
+    sums = congestion.observation_sums(congestion.transit_observations(points(spark, data_dir)), stops)
+    return forecast.congestion_forecast(sums, stops)
