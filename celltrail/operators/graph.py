@@ -58,8 +58,13 @@ def handover_components(positions: DataFrame, gap_s: int = HANDOVER_GAP_S, key:
         F.col("cell").alias("dst"),
         F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts")).alias("gap"),
     )
-    edges = steps.where((F.col("gap") <= gap_s) & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
-    vertices = positions.select(F.col("cell").alias("v")).distinct()
+    # One pass over the positions: per distinct (previous cell, cell) pair,
+    # whether any move between them was quick enough to link them.
+    pairs = cut_lineage(
+        steps.groupBy("src", "dst").agg(F.max((F.col("gap") <= gap_s).cast("int")).alias("linked"))
+    )
+    edges = pairs.where((F.col("linked") == 1) & (F.col("src") != F.col("dst"))).select("src", "dst")
+    vertices = pairs.select(F.col("dst").alias("v")).distinct()
     comp = connected_components(vertices, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("v").alias("cell"), "component", "component_size")
@@ -76,6 +81,7 @@ def stay_point_clusters(long_runs: DataFrame, radius_m: int = CLUSTER_RADIUS_M,
     place is a connected component of those links.  One row per place:
     its stay-weighted centre, extent and counts.
     """
+    long_runs = cut_lineage(long_runs)
     coords = long_runs.groupBy("place_type", "lon", "lat").agg(
         F.count(F.lit(1)).alias("n_stays"),
         F.sum("dwell_s").alias("dwell_s"),

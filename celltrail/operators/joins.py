@@ -10,9 +10,24 @@ DIMENSION_BROADCAST_ROWS = 2_000_000
 NEAREST_BROADCAST_ROWS = 500_000
 
 
+_BOUNDS: dict[tuple, bool] = {}
+
+
+def session_key(df: DataFrame) -> tuple:
+    """Identifies ``df``'s plan within its Spark application."""
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+
+
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer is remembered per plan for the session, so a dimension read
+    by several joins of one job is counted once.
+    """
+    key = session_key(df) + (max_rows,)
+    if key not in _BOUNDS:
+        _BOUNDS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _BOUNDS[key]
 
 
 def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:

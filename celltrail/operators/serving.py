@@ -64,15 +64,15 @@ def valid_time_param(p: Column) -> Column:
     )
 
 
-def tick_floor(positions: DataFrame) -> DataFrame:
+def tick_floor(axis: DataFrame) -> DataFrame:
     """For each second of the day (as HHmmss), the latest tick at or before it.
 
-    Built from the time axis (one row per distinct tick) and the 86,400
-    seconds of a day: a left join and a forward fill over a bounded,
-    ordered table.
+    Built from the time axis (a ``ts`` column, one row per distinct tick)
+    and the 86,400 seconds of a day: a left join and a forward fill over a
+    bounded, ordered table.
     """
-    ticks = positions.groupBy(time_of_day("ts").alias("tod")).agg(F.max("ts").alias("tick"))
-    seconds = positions.sparkSession.range(SECONDS_PER_DAY).select(
+    ticks = axis.groupBy(time_of_day("ts").alias("tod")).agg(F.max("ts").alias("tick"))
+    seconds = axis.sparkSession.range(SECONDS_PER_DAY).select(
         (
             F.floor(F.col("id") / 3600) * 10000
             + F.floor(F.col("id") % 3600 / 60) * 100
@@ -89,8 +89,9 @@ def resolve_snapshot_ticks(requests: DataFrame, positions: DataFrame, key: str =
     snaps = requests.where(F.col("endpoint") == "position_snapshot").select(
         "request_id", "time_param", valid_time_param(F.col("time_param")).alias("valid")
     )
-    floor = F.broadcast(tick_floor(positions))
-    counts = positions.groupBy(F.col("ts").alias("tick")).agg(F.countDistinct(key).alias("n_at_tick"))
+    # Positions are unique per (subscriber, second): rows per tick are its subscribers.
+    counts = positions.groupBy(F.col("ts").alias("tick")).agg(F.count(F.lit(1)).alias("n_at_tick"))
+    floor = F.broadcast(tick_floor(counts.select(F.col("tick").alias("ts"))))
     resolved = snaps.join(
         floor, F.when(snaps["valid"], snaps["time_param"].cast("int")) == floor["tod"], "left"
     ).select("request_id", "valid", "tick")
@@ -107,29 +108,26 @@ def position_snapshot(positions: DataFrame, hhmmss: str = LATEST_TIME, corrected
     shown there; everyone else at their first position, as the serving
     endpoint answers.  ``corrected`` shows each subscriber's last position
     at or before ``hhmmss`` instead, falling back to the first one.
+
+    One aggregate per subscriber gives both its first position and its last
+    one at or before the time; the tick is the largest of the latter, so a
+    subscriber is at the tick exactly when its last such position is the
+    tick (an equi-join with the one-row tick table).  The positions are read
+    once.
     """
     h = int(hhmmss)
-    first = initial_positions(positions, key)
-    if corrected:
-        latest = (
-            positions.where(time_of_day("ts") <= h)
-            .groupBy(key)
-            .agg(F.max_by(F.struct("ts", "lon", "lat"), "ts").alias("p"))
-            .select(key, F.col("p.ts").alias("t_ts"), F.col("p.lon").alias("t_lon"), F.col("p.lat").alias("t_lat"))
-        )
-    else:
-        tick = positions.where(time_of_day("ts") <= h).agg(F.max("ts").alias("tick"))
-        latest = positions.join(F.broadcast(tick), positions["ts"] == tick["tick"], "inner").select(
-            key, F.col("ts").alias("t_ts"), F.col("lon").alias("t_lon"), F.col("lat").alias("t_lat")
-        )
-    out = first.join(latest, key, "left")
-    hit = F.col("t_ts").isNotNull()
-    return out.select(
-        key,
-        F.when(hit, F.col("t_ts")).otherwise(F.col("ts")).alias("ts"),
-        F.when(hit, F.col("t_lon")).otherwise(F.col("lon")).alias("lon"),
-        F.when(hit, F.col("t_lat")).otherwise(F.col("lat")).alias("lat"),
+    point = F.struct("ts", "lon", "lat")
+    per = positions.groupBy(key).agg(
+        F.min(point).alias("first"),
+        F.max(F.when(time_of_day("ts") <= h, point)).alias("last"),
     )
+    if corrected:
+        chosen = F.coalesce(F.col("last"), F.col("first"))
+        return per.select(key, chosen["ts"].alias("ts"), chosen["lon"].alias("lon"), chosen["lat"].alias("lat"))
+    tick = per.agg(F.max("last.ts").alias("tick"))
+    joined = per.join(F.broadcast(tick), F.col("last.ts") == F.col("tick"), "left")
+    chosen = F.when(F.col("tick").isNotNull(), F.col("last")).otherwise(F.col("first"))
+    return joined.select(key, chosen["ts"].alias("ts"), chosen["lon"].alias("lon"), chosen["lat"].alias("lat"))
 
 
 def nearby_lookup(requests: DataFrame, points: DataFrame, key: str = "imsi") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.geo import EARTH_RADIUS_M, distance_m
 from celltrail.operators.cleaning import located_towers
-from celltrail.operators.joins import broadcast_if_bounded
+from celltrail.operators.joins import broadcast_if_bounded, session_key
 from celltrail.operators.lineage import cut_lineage
 
 K_NEAREST = 6
@@ -116,14 +116,26 @@ def _search(points: DataFrame, stops: DataFrame, g: float, k: int, final: bool)
     return resolved
 
 
+_MEMO: dict[tuple, DataFrame] = {}
+
+
 def nearest_stops_of_coordinates(
     coords: DataFrame, stops: DataFrame, k: int = K_NEAREST, base_grid_deg: float = BASE_GRID_DEG
 ) -> DataFrame:
     """Per distinct (lon, lat): up to k stops as (stop_id, name, distance_m), nearest first.
 
     Ties on the rounded distance go to the lower stop_id.  Stops with a null
-    coordinate are skipped.
+    coordinate are skipped.  The result is a small derived dimension; it is
+    materialised and reused for the same inputs within the Spark
+    application, so jobs that classify several times search once.
     """
+    key = session_key(coords) + session_key(stops)[1:] + (k, base_grid_deg)
+    if key not in _MEMO:
+        _MEMO[key] = cut_lineage(_nearest_search(coords, stops, k, base_grid_deg))
+    return _MEMO[key]
+
+
+def _nearest_search(coords: DataFrame, stops: DataFrame, k: int, base_grid_deg: float) -> DataFrame:
     usable = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         "stop_id", "name", "lon", "lat"
     )
@@ -157,9 +169,9 @@ def nearest_stops_of_coordinates(
 
 def tower_nearest_stops(towers: DataFrame, stops: DataFrame, k: int = K_NEAREST) -> DataFrame:
     """The k nearest stops of every distinct located (cell, lon, lat)."""
-    located = located_towers(towers).distinct()
+    located = located_towers(towers)
     near = nearest_stops_of_coordinates(located, stops, k)
-    return located.join(near, ["lon", "lat"], "left").select(
+    return located.distinct().join(near, ["lon", "lat"], "left").select(
         "cell",
         "lon",
         "lat",

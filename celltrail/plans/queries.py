@@ -24,6 +24,7 @@ from celltrail.operators import (
     summaries,
     tasks,
 )
+from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
 from celltrail.plans import pipelines
 from celltrail.sources import saved_points, tables
@@ -297,7 +298,8 @@ def publish_itinerary_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving indexes (database 4): time axis, initial positions, per person, second, station, point."""
-    pos = positions(spark, data_dir)
+    # Six indexes read the same positions: materialise them once.
+    pos = cut_lineage(positions(spark, data_dir))
     pts = pipelines.classify_trips(pos, _towers(spark, data_dir), _stops(spark, data_dir))
     return publishing.serving_index_entries(pos, pts, _stops(spark, data_dir))
 

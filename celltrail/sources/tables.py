@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 SIGNAL_FIELDS = ["time_ms", "imsi", "lac_id", "cell_id"]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a fact input over the cluster when its scan yields too few splits.
+
+    A large input arrives as many files and row groups and is left alone.  A
+    file written as one row group scans as a single task, so everything
+    before the first shuffle would run on one core; such an input is hashed
+    on all its columns over the default parallelism instead (deterministic on
+    retry without the local sort a round-robin deal needs; only identical
+    rows share a partition).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *df.columns)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -50,11 +66,11 @@ def read_signal_records(spark: SparkSession, source: str, fmt: str = "parquet")
     ``table`` (a catalog table name, e.g. a Hive table).
     """
     if fmt == "parquet":
-        return spark.read.parquet(source).select(*SIGNAL_FIELDS)
+        return spread(spark.read.parquet(source).select(*SIGNAL_FIELDS))
     if fmt == "table":
-        return spark.table(source).select(*[F.col(c).cast("string") for c in SIGNAL_FIELDS])
+        return spread(spark.table(source).select(*[F.col(c).cast("string") for c in SIGNAL_FIELDS]))
     if fmt == "text":
-        return _text_fields(spark, source, SIGNAL_FIELDS)
+        return spread(_text_fields(spark, source, SIGNAL_FIELDS))
     raise ValueError(f"unknown signal record format: {fmt}")
 
 
@@ -121,9 +137,9 @@ def read_analysis_tasks(spark: SparkSession, source: str, fmt: str = "parquet",
 def read_trip_point_lines(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Saved trajectory lines, one string column ``line``."""
     if fmt == "parquet":
-        return spark.read.parquet(source).select(F.col("line").cast("string"))
+        return spread(spark.read.parquet(source).select(F.col("line").cast("string")))
     if fmt == "text":
-        return spark.read.text(source).select(F.col("value").alias("line"))
+        return spread(spark.read.text(source).select(F.col("value").alias("line")))
     raise ValueError(f"unknown saved-line format: {fmt}")
 
 
