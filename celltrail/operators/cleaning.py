@@ -11,8 +11,9 @@ reduced to one position per subscriber and second.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE, epoch_bounds_of_day, local_time
@@ -74,10 +75,50 @@ def with_validation(raw: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str =
     )
 
 
+def drop_headers(raw: DataFrame) -> DataFrame:
+    """Drop header lines embedded in the feed, wherever they appear."""
+    return raw.where(F.coalesce(F.col("time_ms") != HEADER_TIME, F.lit(True)))
+
+
+def drop_bad_times(raw: DataFrame) -> DataFrame:
+    """Keep records whose time_ms is only ASCII digits."""
+    return raw.where(F.col("time_ms").rlike("^[0-9]+$"))
+
+
+def drop_blank_fields(raw: DataFrame) -> DataFrame:
+    """Drop records with time_ms, imsi, lac_id or cell_id null, empty or one space."""
+    blank = reduce(lambda a, b: a | b, [_blank(F.col(c)) for c in ("time_ms", "imsi", "lac_id", "cell_id")])
+    return raw.where(~blank)
+
+
+def drop_masked_ids(raw: DataFrame, pattern: str = MASK_PATTERN) -> DataFrame:
+    """Drop records whose subscriber id carries a masking character."""
+    return raw.where(~F.col("imsi").rlike(pattern))
+
+
+def filter_day(raw: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """Keep records of one local calendar day (a half-open epoch range); None keeps all."""
+    if day is None:
+        return raw
+    start, end = epoch_bounds_of_day(day, tz)
+    e = F.col("time_ms").try_cast("bigint")
+    return raw.where((e >= start) & (e < end))
+
+
+def with_cell_key(df: DataFrame) -> DataFrame:
+    """Add the tower key ``<lac_id>-<cell_id>``."""
+    return df.withColumn("cell", F.concat(F.col("lac_id"), F.lit("-"), F.col("cell_id")))
+
+
 def clean_signals(raw: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """Typed, locally timed records that pass validation; repeats are kept."""
+    """Typed, locally timed records that pass validation; repeats are kept.
+
+    The null checks are also stated as plain predicates so they reach the
+    Parquet scan (row groups whose statistics show only nulls are skipped).
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ("time_ms", "imsi", "lac_id", "cell_id")])
     return (
-        with_validation(raw, day, tz)
+        with_validation(raw.where(present), day, tz)
         .where(F.col("reason").isNull())
         .select("epoch_ms", "ts", "imsi", "lac_id", "cell_id", "cell")
     )
@@ -126,11 +167,50 @@ def dedup_positions(candidates: DataFrame, key: str = "imsi") -> DataFrame:
     )
 
 
+RANK_BITS = 36  # tower ranks below 2**36; the day offset in ms takes the 27 bits above
+
+
+def ranked_towers(towers: DataFrame) -> DataFrame:
+    """Located tower rows numbered in (cell, lon, lat) order.
+
+    The tower list is a bounded dimension, so numbering it in one ordered
+    pass is cheap; equal rows get different numbers but decode identically.
+    """
+    order = Window.orderBy("cell", "lon", "lat")
+    return located_towers(towers).select("cell", "lon", "lat", (F.row_number().over(order) - 1).alias("rank"))
+
+
 def build_positions(
     raw: DataFrame, towers: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """Raw records to clean, geocoded positions, unique on (imsi, ts)."""
-    return dedup_positions(geocode(clean_signals(raw, day, tz), towers))
+    """Raw records to clean, geocoded positions, unique on (imsi, ts).
+
+    For one day the winner per (imsi, ts), lowest (epoch_ms, cell, lon, lat),
+    is found as the minimum of one packed long: the record's millisecond
+    offset into the day above the rank of its tower row in (cell, lon, lat)
+    order.  A long minimum is hash-aggregated and combined map-side, so the
+    raw records are never sorted; the winning rank is decoded with a second
+    broadcast join to the numbered towers.  Without a day bound the struct
+    minimum of :func:`dedup_positions` is used.
+    """
+    clean = clean_signals(raw, day, tz)
+    if day is None:
+        return dedup_positions(geocode(clean, towers))
+    start, _ = epoch_bounds_of_day(day, tz)
+    ranked = broadcast_if_bounded(ranked_towers(towers))
+    packed = F.shiftleft(F.col("epoch_ms") - F.lit(start), RANK_BITS) + F.col("rank")
+    best = (
+        clean.join(ranked.select("cell", "rank"), "cell", "inner")
+        .groupBy("imsi", "ts")
+        .agg(F.min(packed).alias("k"))
+    )
+    decoded = best.select(
+        "imsi",
+        "ts",
+        (F.shiftright("k", RANK_BITS) + F.lit(start)).alias("epoch_ms"),
+        (F.col("k") - F.shiftleft(F.shiftright("k", RANK_BITS), RANK_BITS)).alias("rank"),
+    )
+    return decoded.join(ranked, "rank", "inner").select("imsi", "ts", "epoch_ms", "cell", "lon", "lat")
 
 
 def signal_quality_report(

@@ -473,3 +473,8 @@ def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = _stops(spark, data_dir)
     sums = congestion.observation_sums(congestion.transit_observations(points(spark, data_dir)), stops)
     return forecast.congestion_forecast(sums, stops)
+
+
+def stay_to_stay_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between consecutive long stays, by origin, destination and departure hour."""
+    return stays.stay_to_stay_flows(points(spark, data_dir))

@@ -108,3 +108,11 @@ def write_point_lines(points: DataFrame, path: str, speed_col: str = "damped_spe
 def write_points_table(points: DataFrame, path: str) -> None:
     """Write labelled points as a typed Parquet table partitioned by local hour."""
     points.withColumn("hour", F.hour("ts")).write.mode("overwrite").partitionBy("hour").parquet(path)
+
+
+def write_position_lines(positions: DataFrame, path: str) -> None:
+    """Write positions as ``imsi,yyyyMMddHHmmss,cell,lon,lat`` text lines."""
+    from celltrail.functions.codecs import plain_number
+
+    line = F.concat_ws(",", "imsi", format_stamp("ts"), "cell", plain_number(F.col("lon")), plain_number(F.col("lat")))
+    positions.select(line.alias("value")).write.mode("overwrite").text(path)

@@ -148,3 +148,29 @@ def read_lookup_requests(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source).select(
         "request_id", "requested_at", "endpoint", "time_param", "imsi", "stamp"
     )
+
+
+def read_positions(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned position lines ``imsi,yyyyMMddHHmmss,cell,lon,lat`` as a positions table.
+
+    Lines with a bad stamp or coordinate are dropped.
+    """
+    from celltrail.functions.clock import parse_stamp
+
+    f = _text_fields(spark, source, ["imsi", "stamp", "cell", "lon", "lat"])
+    out = f.select(
+        "imsi",
+        parse_stamp(F.col("stamp")).alias("ts"),
+        "cell",
+        F.col("lon").try_cast("double").alias("lon"),
+        F.col("lat").try_cast("double").alias("lat"),
+    )
+    return out.where(
+        F.col("imsi").isNotNull() & F.col("ts").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    )
+
+
+def register_views(positions: DataFrame, stops: DataFrame, prefix: str = "") -> None:
+    """Publish positions and stops to SQL as temporary views ``positions`` and ``stops``."""
+    positions.createOrReplaceTempView(f"{prefix}positions")
+    stops.createOrReplaceTempView(f"{prefix}stops")

@@ -48,11 +48,14 @@ def test_text_feed_and_gbk_stops(spark, scratch):
         f.write("1538524800123,460000000000001,16000,100,lu,extra,fields\n")
         f.write("1538524800999,460000000000002\n")
     rows = tables.read_signal_records(spark, feed, fmt="text").collect()
-    assert [tuple(r) for r in rows] == [
-        ("timestamp", "imsi", "lac_id", "cell_id"),
-        ("1538524800123", "460000000000001", "16000", "100"),
-        ("1538524800999", "460000000000002", None, None),
-    ]
+    assert sorted((tuple(r) for r in rows), key=repr) == sorted(
+        [
+            ("timestamp", "imsi", "lac_id", "cell_id"),
+            ("1538524800123", "460000000000001", "16000", "100"),
+            ("1538524800999", "460000000000002", None, None),
+        ],
+        key=repr,
+    )
     stops = os.path.join(scratch, "stops.txt")
     with open(stops, "w", encoding="gbk") as f:
         # Made-up stops in the legacy Chinese encoding.
@@ -135,3 +138,37 @@ def test_travel_mode_job_writes_restartable_points(spark, small_dir, scratch):
     assert saved_points.parse_saved_points(lines).count() == want.count()
     first = lines.first()["line"]
     assert first.endswith(",}")
+
+
+def test_cleaning_rules_compose_to_clean_signals(spark, small_dir):
+    from celltrail.functions.clock import local_time
+    from celltrail.operators import cleaning
+
+    raw = tables.read_signal_records(spark, tables.table_path(small_dir, "signal_records"))
+    chained = (
+        raw.transform(cleaning.drop_headers)
+        .transform(cleaning.drop_bad_times)
+        .transform(cleaning.drop_blank_fields)
+        .transform(cleaning.drop_masked_ids)
+        .transform(cleaning.filter_day)
+        .transform(cleaning.with_cell_key)
+        .select(
+            F.col("time_ms").cast("bigint").alias("epoch_ms"),
+            local_time(F.col("time_ms").cast("bigint")).alias("ts"),
+            "imsi",
+            "lac_id",
+            "cell_id",
+            "cell",
+        )
+    )
+    assert diff(spark_rows(chained), spark_rows(cleaning.clean_signals(raw))) == ""
+
+
+def test_position_lines_round_trip(spark, small_dir, scratch):
+    pos = queries.positions(spark, small_dir).select("imsi", "ts", "cell", "lon", "lat")
+    path = os.path.join(scratch, "positions")
+    saved_points.write_position_lines(pos, path)
+    back = tables.read_positions(spark, path)
+    assert diff(spark_rows(back), spark_rows(pos)) == ""
+    tables.register_views(back, tables.read_transit_stops(spark, tables.table_path(small_dir, "transit_stops")), "rt_")
+    assert spark.sql("SELECT count(*) AS n FROM rt_positions").first()["n"] == pos.count()
