@@ -52,7 +52,7 @@ def stop_names(stops: DataFrame) -> DataFrame:
 def observation_sums(observations: DataFrame, stops: DataFrame, corrected: bool = False, by: list[str] | None = None) -> DataFrame:
     """Per (by..., name, slot): ``n_obs`` and ``sum_u``, the speed sum in 0.0001 units.
 
-    As the original job does it, an observation counts once per stop row
+    With the legacy rule (the default), an observation counts once per stop row
     carrying its name, which multiplies both the sum and the count; the
     ``corrected`` form counts it once.  The weighting is a broadcast join on
     the small per-name table instead of a fan-out of observations, and the

@@ -118,7 +118,7 @@ def transit_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Congestion per stop name and hour slot, as the original job weights it."""
+    """Congestion per stop name and hour slot, with the legacy weighting."""
     return congestion.station_congestion(points(spark, data_dir), _stops(spark, data_dir))
 
 

@@ -33,8 +33,8 @@ def speed_units(dist: int, dt_s: int) -> int:
     return 0 if dt_s == 0 else half_even(Fraction(dist * 10000, dt_s))
 
 
-def reference_modes(rows: list[dict], corrected: bool = False) -> list[tuple[str, str, float]]:
-    """(base, final, damped) per row, by a literal walk of the original rules."""
+def sequential_modes(rows: list[dict], corrected: bool = False) -> list[tuple[str, str, float]]:
+    """(base, final, damped) per row, by a literal row-by-row walk of the rules."""
     n = len(rows)
     base = [None] * n
     for i in range(n):
@@ -132,7 +132,7 @@ def golden() -> list[dict]:
 
 
 def enrich(rows: list[dict]) -> list[dict]:
-    """Add the derived facts the reference walk needs."""
+    """Add the derived facts the sequential walk needs."""
     for r in rows:
         r["names"] = tuple(n for n, _ in r["nearest"])
         r["v"] = speed_units(r["dist"], r["dt"])
