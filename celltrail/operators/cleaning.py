@@ -241,19 +241,19 @@ def signal_quality_report(
     per_reason = per_group.groupBy("r").agg(
         F.sum("n").alias("n_records"), F.count(F.lit(1)).alias("n_groups")
     )
-    kept = per_reason.where(F.col("r") == "placed").select(
-        F.lit("kept").alias("reason"), F.col("n_groups").alias("n_records")
+    # One output row per reason; the placed records split into the kept
+    # record of each (imsi, ts) and the rest, all from the same aggregate.
+    placed_rows = F.array(
+        F.struct(F.lit("same_second").alias("reason"), (F.col("n_records") - F.col("n_groups")).alias("n_records")),
+        F.struct(F.lit("kept").alias("reason"), F.col("n_groups").alias("n_records")),
     )
-    same_second = per_reason.where(
-        (F.col("r") == "placed") & (F.col("n_records") > F.col("n_groups"))
-    ).select(
-        F.lit("same_second").alias("reason"),
-        (F.col("n_records") - F.col("n_groups")).alias("n_records"),
+    other_rows = F.array(F.struct(F.col("r").alias("reason"), F.col("n_records").alias("n_records")))
+    rows = per_reason.select(
+        F.explode(F.when(F.col("r") == "placed", placed_rows).otherwise(other_rows)).alias("row")
     )
-    rejected = per_reason.where(F.col("r") != "placed").select(
-        F.col("r").alias("reason"), "n_records"
+    return rows.select("row.reason", F.col("row.n_records").cast("bigint").alias("n_records")).where(
+        F.col("n_records") > 0
     )
-    return rejected.unionByName(same_second).unionByName(kept)
 
 
 def unknown_cell_report(

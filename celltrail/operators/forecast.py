@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.rounding import congestion_level, div_half_even, units_to_double
 from celltrail.operators.congestion import FREE_FLOW_SPEED, HOUR_SLOTS, stop_names
+from celltrail.operators.lineage import cut_lineage
 
 PRIOR_WEIGHT = 20  # observations the stop-level prior is worth
 
@@ -24,6 +25,7 @@ def congestion_forecast(sums: DataFrame, stops: DataFrame, prior_weight: int = P
     ``sums`` holds per (name, slot) ``n_obs`` and ``sum_u`` (speed sums in
     0.0001 units) from one or more observed days.
     """
+    sums = cut_lineage(sums)  # small (names x slots) and read twice
     per_name = sums.groupBy("name").agg(F.sum("n_obs").alias("name_n"), F.sum("sum_u").alias("name_u"))
     names = stop_names(stops).select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
     grid = names.select("name", "lon", "lat", F.explode(F.array(*[F.lit(s) for s in HOUR_SLOTS])).alias("slot"))

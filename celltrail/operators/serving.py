@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.clock import parse_stamp, time_of_day
 from celltrail.operators.joins import broadcast_if_bounded
+from celltrail.operators.lineage import cut_lineage
 
 SECONDS_PER_DAY = 86400
 LATEST_TIME = "235959"
@@ -90,8 +91,14 @@ def resolve_snapshot_ticks(requests: DataFrame, positions: DataFrame, key: str =
         "request_id", "time_param", valid_time_param(F.col("time_param")).alias("valid")
     )
     # Positions are unique per (subscriber, second): rows per tick are its subscribers.
-    counts = positions.groupBy(F.col("ts").alias("tick")).agg(F.count(F.lit(1)).alias("n_at_tick"))
+    # The time axis with subscribers per tick: at most 86,400 rows a day.  It
+    # feeds both the floor table and the counts, so it is materialised once
+    # instead of recomputing the positions for each use.
+    counts = cut_lineage(
+        positions.groupBy(F.col("ts").alias("tick")).agg(F.count(F.lit(1)).alias("n_at_tick"))
+    )
     floor = F.broadcast(tick_floor(counts.select(F.col("tick").alias("ts"))))
+    counts = F.broadcast(counts)
     resolved = snaps.join(
         floor, F.when(snaps["valid"], snaps["time_param"].cast("int")) == floor["tod"], "left"
     ).select("request_id", "valid", "tick")
@@ -113,7 +120,8 @@ def position_snapshot(positions: DataFrame, hhmmss: str = LATEST_TIME, corrected
     one at or before the time; the tick is the largest of the latter, so a
     subscriber is at the tick exactly when its last such position is the
     tick (an equi-join with the one-row tick table).  The positions are read
-    once.
+    once; the per-subscriber table (one row per subscriber) is materialised
+    because the tick and the answer both read it.
     """
     h = int(hhmmss)
     point = F.struct("ts", "lon", "lat")
@@ -121,6 +129,9 @@ def position_snapshot(positions: DataFrame, hhmmss: str = LATEST_TIME, corrected
         F.min(point).alias("first"),
         F.max(F.when(time_of_day("ts") <= h, point)).alias("last"),
     )
+    if not corrected:
+        # Read twice (for the tick and for the answer): materialise it once.
+        per = cut_lineage(per)
     if corrected:
         chosen = F.coalesce(F.col("last"), F.col("first"))
         return per.select(key, chosen["ts"].alias("ts"), chosen["lon"].alias("lon"), chosen["lat"].alias("lat"))

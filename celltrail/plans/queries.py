@@ -305,13 +305,20 @@ def publish_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A store holding the as-written congestion and places, updated with the corrected ones."""
+    """A store holding the legacy congestion and places, updated with the corrected ones."""
+    # Both versions classify the same positions: materialise them once.
+    pos = cut_lineage(positions(spark, data_dir))
+    towers, stops = _towers(spark, data_dir), _stops(spark, data_dir)
+    legacy = pipelines.classify_trips(pos, towers, stops)
+    fixed = pipelines.classify_trips(pos, towers, stops, corrected=True)
     old = publishing.as_entries(
-        publish_congestion_kv(spark, data_dir).unionByName(publish_places_kv(spark, data_dir))
+        publishing.congestion_kv(congestion.station_congestion(legacy, stops)).unionByName(
+            publishing.places_kv(stays.home_work_places(legacy))
+        )
     ).withColumn("version", F.lit(1).cast("bigint"))
     new = publishing.as_entries(
-        publishing.congestion_kv(station_congestion_corrected(spark, data_dir)).unionByName(
-            publishing.places_kv(home_work_places_corrected(spark, data_dir))
+        publishing.congestion_kv(congestion.station_congestion(fixed, stops, corrected=True)).unionByName(
+            publishing.places_kv(stays.home_work_places(legacy, corrected=True))
         )
     ).withColumn("version", F.lit(2).cast("bigint"))
     return publishing.upsert_entries(old, new)
