@@ -66,14 +66,38 @@ def near_subway(nearest: Column, max_m: int = SUBWAY_RANGE_M, marker: str = SUBW
     return F.exists(nearest, lambda e: e["name"].contains(marker) & (e["distance_m"] < max_m))
 
 
+STOP_FACTS = ["stops_key", "near_transit", "near_subway"]
+
+
+def with_stop_facts(points: DataFrame) -> DataFrame:
+    """Derive the facts the classifier needs from each point's ``nearest`` list.
+
+    ``stops_key`` identifies the ordered list of stop names (two points have
+    equal keys exactly when their name lists are equal), ``near_transit`` and
+    ``near_subway`` are the two distance tests.  Pipelines that know the
+    stop list per tower supply these columns from a small per-coordinate
+    table instead, so the windows never carry the lists.
+    """
+    if all(c in points.columns for c in STOP_FACTS):
+        return points
+    return points.withColumns(
+        {
+            "stops_key": F.transform("nearest", lambda e: e["name"]),
+            "near_transit": near_transit(F.col("nearest")),
+            "near_subway": near_subway(F.col("nearest")),
+        }
+    )
+
+
 def with_step_kind(points: DataFrame, key: str = "imsi") -> DataFrame:
     """Add ``step``: first, moved, drift or still."""
     w = Window.partitionBy(key).orderBy("ts")
-    names = F.transform("nearest", lambda e: e["name"])
+    names = F.col("stops_key")
     prev_names = F.lag(names).over(w)
+    first = F.lag(F.lit(1)).over(w).isNull()
     step = (
-        F.when(prev_names.isNull(), F.lit("first"))
-        .when(names != prev_names, F.lit("moved"))
+        F.when(first, F.lit("first"))
+        .when(~names.eqNullSafe(prev_names), F.lit("moved"))
         .when(F.col("distance_m") != 0, F.lit("drift"))
         .otherwise(F.lit("still"))
     )
@@ -90,7 +114,7 @@ def with_base_mode(
     """Add ``base_mode`` from step kind, transit context, speed and dwell."""
     w = Window.partitionBy(key).orderBy("ts")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = with_step_kind(points, key)
+    df = with_step_kind(with_stop_facts(points), key)
     still = F.col("step") == "still"
     # Maximal runs of still points share the id of the point that opened them.
     df = df.withColumn("_run", F.sum(F.when(still, 0).otherwise(1)).over(running))
@@ -98,7 +122,7 @@ def with_base_mode(
     df = df.withColumn(
         "_long", still & (F.sum(F.when(still, F.col("dt_s")).otherwise(0)).over(run_w) > dwell_s)
     )
-    ctx = in_service_hours("ts") & near_transit(F.col("nearest"))
+    ctx = in_service_hours("ts") & F.col("near_transit")
     v = F.col("speed")
     moved_mode = F.when(ctx, F.when(v > fast, "subway").otherwise("bus")).otherwise(
         F.when(v > walk, "car").otherwise("walk")
@@ -135,7 +159,7 @@ def with_final_mode(points: DataFrame, key: str = "imsi", corrected: bool = Fals
     )
     seen_car = F.max((F.col("base_mode") == "car").cast("int")).over(running) == 1
     base = F.col("base_mode")
-    sub = near_subway(F.col("nearest"))
+    sub = F.col("near_subway")
     if corrected:
         subway_mode = F.when(sub, "subway").when(seen_car, "car").otherwise("bus")
     else:
@@ -151,4 +175,4 @@ def with_final_mode(points: DataFrame, key: str = "imsi", corrected: bool = Fals
 
 def classify(points: DataFrame, key: str = "imsi", corrected: bool = False) -> DataFrame:
     """Base mode, final mode and damped speed for points carrying motion and nearest stops."""
-    return with_final_mode(with_base_mode(points, key), key, corrected)
+    return with_final_mode(with_base_mode(with_stop_facts(points), key), key, corrected)

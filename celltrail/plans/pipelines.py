@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE
 from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_towers
 from celltrail.operators.joins import NEAREST_BROADCAST_ROWS, broadcast_if, is_bounded
-from celltrail.operators.modes import classify
+from celltrail.operators.modes import classify, near_subway, near_transit
 from celltrail.operators.motion import with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
 
@@ -66,6 +66,23 @@ def attach_nearest(
     )
 
 
+def coordinate_facts(near: DataFrame) -> DataFrame:
+    """Per coordinate: a dense id of its ordered stop-name list and the two distance tests.
+
+    The table has one row per tower coordinate, so numbering the distinct
+    name lists in one ordered pass is cheap.
+    """
+    names = F.transform("nearest", lambda e: e["name"])
+    keyed = near.select("lon", "lat", names.alias("names"), "nearest")
+    return keyed.select(
+        "lon",
+        "lat",
+        F.dense_rank().over(Window.orderBy("names")).cast("bigint").alias("stops_key"),
+        near_transit(F.col("nearest")).alias("near_transit"),
+        near_subway(F.col("nearest")).alias("near_subway"),
+    )
+
+
 def classify_trips(
     positions: DataFrame,
     towers: DataFrame,
@@ -74,9 +91,29 @@ def classify_trips(
     key: str = "imsi",
     nearest: DataFrame | None = None,
 ) -> DataFrame:
-    """Label every position with motion, its six nearest stops, a travel mode and a damped speed."""
-    pts = attach_nearest(with_motion(positions, key), towers, stops, nearest=nearest)
-    return classify(pts, key, corrected).select(*POINT_COLUMNS)
+    """Label every position with motion, its six nearest stops, a travel mode and a damped speed.
+
+    The trajectory windows carry only compact per-coordinate facts (a name
+    list id and two flags); the stop lists themselves are attached once, at
+    the end, by a broadcast join on the coordinate.
+    """
+    table = nearest if nearest is not None else coordinate_stops(towers, stops)
+    small = is_bounded(towers, NEAREST_BROADCAST_ROWS)
+    facts = broadcast_if(coordinate_facts(table), small)
+    pts = with_motion(positions, key).join(facts, ["lon", "lat"], "left")
+    pts = pts.withColumns(
+        {
+            # A coordinate without any stop has an empty list: one shared key.
+            "stops_key": F.coalesce("stops_key", F.lit(0).cast("bigint")),
+            "near_transit": F.coalesce("near_transit", F.lit(False)),
+            "near_subway": F.coalesce("near_subway", F.lit(False)),
+        }
+    )
+    labelled = classify(pts, key, corrected)
+    out = labelled.join(broadcast_if(table, small), ["lon", "lat"], "left").withColumn(
+        "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
+    )
+    return out.select(*POINT_COLUMNS)
 
 
 def labelled_points(
