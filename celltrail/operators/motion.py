@@ -39,3 +39,16 @@ def with_motion(positions: DataFrame, key: str = "imsi") -> DataFrame:
         .alias("distance_m"),
     )
     return out.withColumn("speed", speed("distance_m", "dt_s"))
+
+
+DAY_KEY = "trajectory"
+
+
+def with_day_key(positions: DataFrame, key: str = "imsi", name: str = DAY_KEY) -> DataFrame:
+    """Add a trajectory key of subscriber and local date, for input spanning several days.
+
+    Passing ``key=name`` to the trajectory operators then restarts motion,
+    runs, segments and running flags (such as a car seen earlier) each day,
+    instead of letting them leak from one day into the next.
+    """
+    return positions.withColumn(name, F.concat_ws("|", F.col(key), F.to_date("ts").cast("string")))
