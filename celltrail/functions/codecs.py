@@ -66,21 +66,27 @@ def pack_stations(nearest) -> Column:
     )
 
 
+STATION_ITEM = "([^|]*):([^:|]*)"  # one ``name:distance`` item, split at its last colon
+WHOLE_METRES_LIST = "^[0-9]+(\\.0+)?(\\|[0-9]+(\\.0+)?)*$"
+
+
 def unpack_stations(s) -> Column:
-    """``name:dist|...`` to array<struct<name, distance_m>>, split at each item's last colon.
+    """``name:dist|...`` to array<struct<name, distance_m>>, each item split at its last colon.
 
-    A distance that is not a whole number of metres gives a null distance, so
-    callers can reject the line.
+    Written without lambda functions so it stays in generated code.  The
+    result is null when any item lacks a colon, has an empty name, or has a
+    distance that is not a whole number of metres, so callers can reject
+    the line.
     """
-    items = F.split(_col(s), "\\|")
-
-    def item(x: Column) -> Column:
-        m = F.regexp_extract(x, "^(.*):([^:]*)$", 2)
-        name = F.regexp_extract(x, "^(.*):([^:]*)$", 1)
-        dist = F.when(m.rlike("^[0-9]+(\\.0+)?$"), F.regexp_extract(m, "^([0-9]+)", 1).cast("bigint"))
-        return F.struct(
-            F.when(x.contains(":") & (F.length(name) > 0), name).alias("name"),
-            dist.alias("distance_m"),
-        )
-
-    return F.transform(items, item)
+    c = _col(s)
+    names = F.regexp_extract_all(c, F.lit(STATION_ITEM), 1)
+    dists = F.regexp_extract_all(c, F.lit(STATION_ITEM), 2)
+    joined = F.array_join(dists, "|")
+    ok = (
+        (F.size(names) == F.size(F.split(c, "\\|")))
+        & ~F.array_contains(names, "")
+        & joined.rlike(WHOLE_METRES_LIST)
+    )
+    metres = F.split(F.regexp_replace(joined, "\\.0+", ""), "\\|").cast("array<bigint>")
+    zipped = F.arrays_zip(names.alias("name"), metres.alias("distance_m"))
+    return F.when(ok, zipped.cast("array<struct<name:string,distance_m:bigint>>"))

@@ -44,17 +44,17 @@ def _parsed(lines: DataFrame) -> DataFrame:
         from_label(field(9), MODE_LABELS).alias("mode"),
         F.array(*[field(i) for i in range(1, MIN_FIELDS + 1)]).alias("_fields"),
     )
-    bad_item = F.exists("nearest", lambda e: e["name"].isNull() | e["distance_m"].isNull())
     ok = (
         (F.col("_n") >= MIN_FIELDS)
-        & ~F.exists("_fields", lambda x: x.isNull() | (x == ""))
+        & (F.size(F.array_compact("_fields")) == MIN_FIELDS)
+        & ~F.array_contains("_fields", "")
         & F.col("ts").isNotNull()
         & F.col("distance_m").isNotNull()
         & F.col("dt_s").isNotNull()
         & F.col("speed").isNotNull()
         & F.col("lon").isNotNull()
         & F.col("lat").isNotNull()
-        & ~bad_item
+        & F.col("nearest").isNotNull()
         & F.col("mode").isNotNull()
     )
     return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
