@@ -1,0 +1,38 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``; a session without one gets a temporary folder.
+
+    Every executor can read the configured folder, so what is written there
+    survives the loss of an executor.  The temporary folder serves sessions
+    on one machine only.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="celltrail-shared-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Later steps start from the files instead of repeating the work before
+    them, and Spark plans joins from the files' real sizes.  The files are
+    removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
