@@ -3,11 +3,12 @@
 1. Each text becomes its set of word shingles, a signature of universal hash
    minima, and one key for each band of the signature.
 2. Texts with equal sets are merged first, so a group of copies costs one row.
-3. Texts that share a band are candidates.  The first round links each text
-   to the smallest id it shares a band with, which settles nearly all groups
-   at a cost in proportion to the number of texts.  The second round tests
-   what is left: pairs that share a band but are still in different
-   components.
+3. Texts that share a band are candidates.  A few rounds compare each text
+   with the closest of its bands' hubs, which settles nearly all groups at a
+   cost in proportion to the number of texts.  The last round tests what is
+   left: all pairs that share a band but are still in different components.
+   Pairs of small bands are joined; the texts of a large band meet in blocks,
+   which give out links alone.
 4. A candidate pair must agree in its signatures' bits and is then confirmed
    on the full sets.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.llm import byte_words
@@ -30,6 +31,9 @@ SHINGLE = 5
 SIMILARITY_PCT = 85
 BANDS, ROWS = 25, 6  # a pair at 85 % misses all bands once in 100,000
 SKETCH_WORDS = 5  # two bits of each minimum, in 64-bit words
+HUB_ROUNDS = 2
+SMALL_BAND = 32  # texts whose pairs are joined; more meet in blocks
+BLOCK = 400  # texts on each side of a block
 SLICE_MEMBERS = 500  # candidates that one task compares with the same text
 
 _rng = np.random.default_rng(7)
@@ -137,6 +141,96 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, shingle: int = SHINGLE, per
     return ordered.mapInArrow(lambda batches: _compare(batches, shingle, percent), "a long, b long")
 
 
+def _plausible(percent: int) -> Column:
+    """Whether the signatures and sizes of rows x and y allow them to be linked."""
+    larger, smaller = F.greatest("x.n_shingles", "y.n_shingles"), F.least("x.n_shingles", "y.n_shingles")
+    return (100 * smaller >= percent * larger) & (_distance() <= sketch_slack(percent))
+
+
+def _distance() -> Column:
+    return sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
+def _open_rows(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """(band, id, component, low, high) of the bands in which several components still meet.
+
+    ``low`` and ``high`` are (component, id) of the band's first and last row.
+    """
+    placed = members.withColumn("component", F.col("id"))
+    if links is not None:
+        groups = materialize(connected_components(links))
+        placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    row = F.struct("component", "id")
+    ends = placed.groupBy("band").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.component < high.component")
+    return materialize(placed.join(ends, "band"))
+
+
+def _closest_hubs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(hub, member): for each text the most similar of its bands' hubs in another component."""
+    hub = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
+    pairs = rows.select("id", hub.alias("hub")).distinct()
+    x, y = nodes.select("id", "n_shingles", "sketch").alias("x"), nodes.select("id", "n_shingles", "sketch").alias("y")
+    near = pairs.alias("p").join(x, F.col("p.id") == F.col("x.id")).join(y, F.col("p.hub") == F.col("y.id")).where(_plausible(percent))
+    return near.groupBy(F.col("p.id").alias("member")).agg(F.min(F.struct(_distance().alias("bits"), F.col("p.hub").alias("hub")))["hub"].alias("hub")).select("hub", "member")
+
+
+def _compare_block(table: pa.Table, shingle: int, percent: int) -> pa.Table:
+    """Links between two slices of a band, or inside one, that join different components."""
+    column = lambda name: table[name].combine_chunks()
+    band, first, second = (table[k][0].as_py() for k in ("band", "first", "second"))
+    ids, component, size, part = (column(k).to_numpy(zero_copy_only=False) for k in ("id", "component", "n_shingles", "part"))
+    sketch = column("sketch").flatten().to_numpy().reshape(len(ids), -1)
+    bands = column("bands").flatten().to_numpy().reshape(len(ids), -1)
+    left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+    bits = sum(np.bitwise_count(sketch[left, None, i] ^ sketch[None, right, i]).astype(np.int32) for i in range(sketch.shape[1]))
+    small, large = np.minimum(size[left, None], size[right]), np.maximum(size[left, None], size[right])
+    open_pairs = (bits <= sketch_slack(percent)) & (100 * small >= percent * large) & (component[left, None] != component[right])
+    if first == second:
+        open_pairs &= ids[left, None] < ids[right]
+    a, b = np.nonzero(open_pairs)
+    a, b = left[a], right[b]
+    shared = bands[a] == bands[b]
+    here = bands[a, shared.argmax(axis=1)] == band  # other bands of a pair leave it to the first
+    texts, sets = column("text"), {}
+
+    def found(i: int) -> np.ndarray:
+        if i not in sets:
+            _, data, offsets = next(byte_words.text_slices(texts[i : i + 1]))
+            starts, ends, _ = byte_words.word_spans(data, offsets, byte_words.WHITE_SPACE)
+            sets[i] = byte_words.shingle_set(byte_words.word_fingerprints(data, starts, ends), shingle)
+        return sets[i]
+
+    links = []
+    label = {c: c for c in component.tolist()}  # components joined so far
+
+    def root(c: int) -> int:
+        while label[c] != c:
+            label[c] = c = label[label[c]]
+        return c
+
+    for i, j in zip(a[here].tolist(), b[here].tolist(), strict=True):
+        x, y = root(component[i]), root(component[j])
+        if x != y:
+            both = len(np.intersect1d(found(i), found(j), assume_unique=True))
+            if 100 * both >= percent * (len(found(i)) + len(found(j)) - both):
+                label[x] = y
+                links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+
+def _links_in_blocks(rows: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(a, b) found by comparing the texts of each band slice by slice."""
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    sliced = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    sliced = sliced.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
+    return (
+        sliced.drop("n", "other")
+        .join(texts, "id")
+        .groupBy("band", "first", "second")
+        .applyInArrow(lambda table: _compare_block(table, shingle, percent), "a long, b long")
+    )
+
+
 def near_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PCT) -> DataFrame:
     """(id, n_shingles, component) for each row of ``docs`` (id, text); component is null where id is."""
     signed = materialize(signatures(docs, shingle))
@@ -145,39 +239,36 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARI
     copies = usable.join(equal, ["set_a", "set_b"]).where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     nodes = materialize(
         usable.join(equal.select("set_a", "set_b", F.col("node").alias("id")), ["set_a", "set_b", "id"])
-        .select("id", "sketch", "bands")
+        .select("id", "n_shingles", "sketch", "bands")
         .dropDuplicates(["id", "bands"])
     )
     banded = nodes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
-    members = materialize(banded.join(shared, "band").select("band", "id", "hub"))
-
-    nearest = members.groupBy("id").agg(F.min("hub").alias("hub")).where("id <> hub")
-    first = materialize(confirm_pairs(nearest.select("hub", F.col("id").alias("member")), docs, shingle, percent))
-    groups = materialize(connected_components(first))
-
-    placed = members.join(groups, members["id"] == groups["node"], "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = materialize(placed.join(mixed.select("band"), "band"))
-    sketches = nodes.select("id", "sketch")
-    open_rows = open_rows.join(sketches, "id")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    differing = sum(
-        (F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = materialize(banded.join(shared.select("band"), "band"))
+    # Only texts that share a band are read again; a merge join costs the same share of any input.
+    texts = materialize(docs.select("id", "text").join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
+
+    links = None
+    rows = _open_rows(members, links)
+    for _ in range(HUB_ROUNDS):
+        found = materialize(confirm_pairs(_closest_hubs(rows, nodes, percent), texts, shingle, percent))
+        links = found if links is None else materialize(links.unionByName(found))
+        rows = _open_rows(members, links)
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    rows = materialize(rows.join(sizes, "band").join(nodes, "id").select("band", "n", "id", "component", "n_shingles", "sketch", "bands"))
+    x, y = (rows.where(F.col("n") <= SMALL_BAND).drop("bands").alias(side) for side in "xy")
     rest = x.join(
         y,
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (differing <= sketch_slack(percent)),
+        & _plausible(percent),
     ).select(F.col("x.id").alias("hub"), F.col("y.id").alias("member")).distinct()
-    second = confirm_pairs(rest, docs, shingle, percent)
+    last = confirm_pairs(rest, texts, shingle, percent).unionByName(
+        _links_in_blocks(rows.where(F.col("n") > SMALL_BAND), texts, shingle, percent)
+    )
 
-    links = copies.unionByName(first).unionByName(second)
-    components = materialize(connected_components(links))
+    components = materialize(connected_components(copies.unionByName(links).unionByName(last)))
     return signed.join(components, signed["id"] == components["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
