@@ -74,12 +74,16 @@ def _winners(docs: DataFrame, id_col: str, text_col: str, salts: int) -> DataFra
     )
 
 
-SAME_TEXT = (F.col("digest") == F.col("keep_digest")) & (
-    F.col("keep_content").isNull() | (F.col("content") == F.col("keep_content"))
-)
-SAME_ROW = (
-    (F.col("length") == F.col("keep_length")) & (F.col("has_id") == F.col("keep_has_id")) & (F.col("id") == F.col("keep_id"))
-)
+def _same_text() -> Column:
+    return (F.col("digest") == F.col("keep_digest")) & (
+        F.col("keep_content").isNull() | (F.col("content") == F.col("keep_content"))
+    )
+
+
+def _same_row() -> Column:
+    return (
+        (F.col("length") == F.col("keep_length")) & (F.col("has_id") == F.col("keep_has_id")) & (F.col("id") == F.col("keep_id"))
+    )
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
@@ -95,11 +99,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Rows that agree in text, id and length compete for one place.
     rivals = Window.partitionBy("digest", "has_id", "id", "length").orderBy("tie")
     rows = _keyed(docs, id_col, text_col).withColumn("place", F.row_number().over(rivals))
-    return rows.join(winners, SAME_TEXT).select(
+    return rows.join(winners, _same_text()).select(
         *unpacked(docs, "keep_id", "group_size", "kept", "text_sha256"),
         F.when(F.col("keep_has_id"), F.col("keep_id")).alias("keep_id"),
         "group_size",
-        (SAME_ROW & (F.col("place") == 1)).alias("kept"),
+        (_same_row() & (F.col("place") == 1)).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
@@ -108,5 +112,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The rows of ``docs`` that :func:`mark_copies` keeps, with their own columns only."""
     winners = _winners(docs, id_col, text_col, salts)
     rivals = Window.partitionBy("digest", "has_id", "id", "length").orderBy("tie")
-    rows = _keyed(docs, id_col, text_col).join(winners, SAME_TEXT & SAME_ROW)
+    rows = _keyed(docs, id_col, text_col).join(winners, _same_text() & _same_row())
     return rows.withColumn("place", F.row_number().over(rivals)).where("place = 1").select(*unpacked(docs))
