@@ -94,7 +94,7 @@ def parse_stamp(s) -> Column:
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)
     )
     # make_timestamp would roll a 60th second into the next minute; reject it.
-    return F.when(c.rlike("^[0-9]{14}$") & (part(13, 2) < 60), made)
+    return F.when(c.rlike("^[0-9]{14}\\z") & (part(13, 2) < 60), made)
 
 
 def format_stamp(ts) -> Column:

@@ -67,16 +67,15 @@ def pack_stations(nearest) -> Column:
 
 
 STATION_ITEM = "([^|]*):([^:|]*)"  # one ``name:distance`` item, split at its last colon
-WHOLE_METRES_LIST = "^[0-9]+(\\.0+)?(\\|[0-9]+(\\.0+)?)*$"
+WHOLE_METRES_LIST = "^[0-9]+(\\.0+)?(\\|[0-9]+(\\.0+)?)*\\z"
 
 
 def unpack_stations(s) -> Column:
     """``name:dist|...`` to array<struct<name, distance_m>>, each item split at its last colon.
 
-    Written without lambda functions so it stays in generated code.  The
-    result is null when any item lacks a colon, has an empty name, or has a
-    distance that is not a whole number of metres, so callers can reject
-    the line.
+    The result is null when any item lacks a colon, has an empty name, or has
+    a distance that is not a whole number of metres or doesn't fit a long, so
+    callers can reject the line.
     """
     c = _col(s)
     names = F.regexp_extract_all(c, F.lit(STATION_ITEM), 1)
@@ -87,6 +86,6 @@ def unpack_stations(s) -> Column:
         & ~F.array_contains(names, "")
         & joined.rlike(WHOLE_METRES_LIST)
     )
-    metres = F.split(F.regexp_replace(joined, "\\.0+", ""), "\\|").cast("array<bigint>")
+    metres = F.split(F.regexp_replace(joined, "\\.0+", ""), "\\|").try_cast("array<bigint>")
     zipped = F.arrays_zip(names.alias("name"), metres.alias("distance_m"))
-    return F.when(ok, zipped.cast("array<struct<name:string,distance_m:bigint>>"))
+    return F.when(ok & ~F.exists(metres, F.isnull), zipped.cast("array<struct<name:string,distance_m:bigint>>"))

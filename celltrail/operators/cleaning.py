@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE, epoch_bounds_of_day, local_time
-from celltrail.operators.joins import broadcast_if_bounded
+from celltrail.sources.shared import materialize
 
 DEFAULT_DAY = dt.date(2018, 10, 3)
 MASK_PATTERN = "[*^#]"  # characters that mark a masked subscriber id
@@ -47,7 +47,7 @@ def with_validation(raw: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str =
     tower join.  ``day=None`` keeps every day.
     """
     t = F.col("time_ms")
-    digits = F.coalesce(t.rlike("^[0-9]+$"), F.lit(False))
+    digits = F.coalesce(t.rlike("^[0-9]+\\z"), F.lit(False))
     epoch = F.when(digits, t.try_cast("bigint"))
     if day is None:
         on_day = epoch.isNotNull()
@@ -82,7 +82,7 @@ def drop_headers(raw: DataFrame) -> DataFrame:
 
 def drop_bad_times(raw: DataFrame) -> DataFrame:
     """Keep records whose time_ms is only ASCII digits."""
-    return raw.where(F.col("time_ms").rlike("^[0-9]+$"))
+    return raw.where(F.col("time_ms").rlike("^[0-9]+\\z"))
 
 
 def drop_blank_fields(raw: DataFrame) -> DataFrame:
@@ -143,10 +143,10 @@ def located_towers(towers: DataFrame) -> DataFrame:
 def geocode(clean: DataFrame, towers: DataFrame) -> DataFrame:
     """Inner equi-join of records to towers on the exact cell key.
 
-    A key listed on several tower rows yields one candidate per row.  The
-    tower list is a dimension, broadcast only after its size is checked.
+    A key listed on several tower rows yields one candidate per row.  Spark
+    broadcasts the tower list when its files are small enough.
     """
-    return clean.join(broadcast_if_bounded(located_towers(towers)), "cell", "inner")
+    return clean.join(located_towers(towers), "cell", "inner")
 
 
 def dedup_positions(candidates: DataFrame, key: str = "imsi") -> DataFrame:
@@ -168,16 +168,23 @@ def dedup_positions(candidates: DataFrame, key: str = "imsi") -> DataFrame:
 
 
 RANK_BITS = 36  # tower ranks below 2**36; the day offset in ms takes the 27 bits above
+ROW_BITS = 24  # of these, rows in one sorted partition
 
 
 def ranked_towers(towers: DataFrame) -> DataFrame:
-    """Located tower rows numbered in (cell, lon, lat) order.
+    """One row per cell, the lowest (lon, lat), with ranks in the order of the cells.
 
-    The tower list is a bounded dimension, so numbering it in one ordered
-    pass is cheap; equal rows get different numbers but decode identically.
+    No other row of a cell can win a second.  The cells are sorted in ranges;
+    a rank is the range's number followed by the row's number in it, so no
+    task sees the whole list.  The table is written once because both joins
+    of :func:`build_positions` must see the same ranks.
     """
-    order = Window.orderBy("cell", "lon", "lat")
-    return located_towers(towers).select("cell", "lon", "lat", (F.row_number().over(order) - 1).alias("rank"))
+    lowest = located_towers(towers).groupBy("cell").agg(F.min(F.struct("lon", "lat")).alias("place")).orderBy("cell")
+    place = F.monotonically_increasing_id()  # partition number above 33 bits of row number
+    row = place.bitwiseAND(F.lit((1 << 33) - 1))
+    return materialize(
+        lowest.select("cell", "place.lon", "place.lat", (F.shiftleft(F.shiftright(place, 33), ROW_BITS) + row).alias("rank"))
+    )
 
 
 def build_positions(
@@ -190,14 +197,14 @@ def build_positions(
     offset into the day above the rank of its tower row in (cell, lon, lat)
     order.  A long minimum is hash-aggregated and combined map-side, so the
     raw records are never sorted; the winning rank is decoded with a second
-    broadcast join to the numbered towers.  Without a day bound the struct
+    join to the numbered towers.  Without a day bound the struct
     minimum of :func:`dedup_positions` is used.
     """
     clean = clean_signals(raw, day, tz)
     if day is None:
         return dedup_positions(geocode(clean, towers))
     start, _ = epoch_bounds_of_day(day, tz)
-    ranked = broadcast_if_bounded(ranked_towers(towers))
+    ranked = ranked_towers(towers)
     packed = F.shiftleft(F.col("epoch_ms") - F.lit(start), RANK_BITS) + F.col("rank")
     best = (
         clean.join(ranked.select("cell", "rank"), "cell", "inner")
@@ -225,7 +232,7 @@ def signal_quality_report(
     """
     cells = located_towers(towers).select("cell").distinct().withColumn("known", F.lit(True))
     tagged = with_validation(raw, day, tz).join(
-        broadcast_if_bounded(cells), "cell", "left"
+        cells, "cell", "left"
     )
     reason = F.coalesce(
         F.col("reason"),
@@ -261,7 +268,7 @@ def unknown_cell_report(
 ) -> DataFrame:
     """Cell keys used by valid records that no tower row with coordinates places."""
     cells = located_towers(towers).select("cell").distinct()
-    unknown = clean_signals(raw, day, tz).join(broadcast_if_bounded(cells), "cell", "left_anti")
+    unknown = clean_signals(raw, day, tz).join(cells, "cell", "left_anti")
     return unknown.groupBy("cell").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("imsi").alias("n_subscribers"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.clock import hour_slot
 from celltrail.functions.rounding import congestion_level, div_half_even, to_units, units_to_double
-from celltrail.operators.joins import broadcast_if_bounded
 
 OBSERVATION_RADIUS_M = 600  # a stop closer than this (exclusive) observes the point
 TRANSIT_MODES = ["bus", "subway"]
@@ -58,7 +57,7 @@ def observation_sums(observations: DataFrame, stops: DataFrame, corrected: bool
     the small per-name table instead of a fan-out of observations, and the
     sums are exact integers, so partial sums can be merged in any order.
     """
-    names = broadcast_if_bounded(stop_names(stops).select("name", "rows"))
+    names = stop_names(stops).select("name", "rows")
     weight = F.lit(1).cast("bigint") if corrected else F.col("rows")
     weighted = observations.join(names, "name", "inner").select(
         *(by or []), "name", "slot", weight.alias("w"), (to_units("speed") * weight).alias("u")
@@ -70,9 +69,7 @@ def observation_sums(observations: DataFrame, stops: DataFrame, corrected: bool
 
 def grade(sums: DataFrame, stops: DataFrame) -> DataFrame:
     """Turn (name, slot, n_obs, sum_u) into the congestion row with coordinate and level."""
-    coords = broadcast_if_bounded(
-        stop_names(stops).select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
-    )
+    coords = stop_names(stops).select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
     avg = units_to_double(div_half_even("sum_u", "n_obs"))
     return sums.join(coords, "name", "inner").select(
         "name",

@@ -1,49 +1,55 @@
 """Connected components of small graphs built from the data, as Spark jobs.
 
-Labels start as the vertex itself and repeatedly take the smallest label
-among the vertex and its neighbours, then jump to their label's label
-(pointer jumping), which roughly halves the distance to the component's
-minimum each round.  Each round is materialised so lineage stays short,
-and the loop ends when no label changes.
+Labels start as the vertex itself.  In each round a vertex sees the labels
+of its neighbours; it and the vertex that its own label names both take the
+smallest, and then every label is replaced by its label's label.  Because
+whole areas are lowered at their root, the number of rounds grows with the
+logarithm of a chain's length.  The loop ends when no label changes.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrail.functions.geo import distance_m_raw
+from celltrail.functions.geo import EARTH_RADIUS_M, distance_m_raw
 from celltrail.operators.lineage import cut_lineage
+from celltrail.sources.shared import materialize
 
-MAX_ROUNDS = 64
 HANDOVER_GAP_S = 300  # consecutive positions at most this far apart link their cells
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def lower_labels(labels: DataFrame, both: DataFrame) -> DataFrame:
+    """One round over ``labels`` (v, label) and links in both directions (src, dst)."""
+    seen = both.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy(F.col("src").alias("v")).agg(F.min("label").alias("near"))
+    offers = labels.join(seen, "v", "left").select("v", "label", F.least("label", "near").alias("best"))
+    lowered = (
+        offers.select("v", F.col("best").alias("label"))
+        .unionByName(offers.select(F.col("label").alias("v"), F.col("best").alias("label")))
+        .groupBy("v")
+        .agg(F.min("label").alias("label"))
+    )
+    onward = lowered.select(F.col("v").alias("label"), F.col("label").alias("next"))
+    return materialize(lowered.join(onward, "label").select("v", F.col("next").alias("label")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, component) where component is the smallest vertex id of v's component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (either
-    direction; both are used).
+    direction; both are used), which must be vertices.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(vertices.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("v", "dst"), "dst").select(
-            F.col("src").alias("v"), "label"
-        )
-        hop = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = hop.join(
-            hop.select(F.col("v").alias("label"), F.col("label").alias("next")), "label", "left"
-        ).select("v", F.least(F.col("label"), F.coalesce("next", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = materialize(vertices.select("v").distinct().withColumn("label", F.col("v")))
+    while True:
+        lower = lower_labels(labels, both)
+        changed = not lower.join(labels, ["v", "label"], "left_anti").isEmpty()
+        labels = lower
+        if not changed:
+            return labels.withColumnRenamed("label", "component")
 
 
 def handover_components(positions: DataFrame, gap_s: int = HANDOVER_GAP_S, key: str = "imsi") -> DataFrame:
@@ -77,7 +83,7 @@ def stay_point_clusters(long_runs: DataFrame, radius_m: int = CLUSTER_RADIUS_M,
     """Merge the towers of long stays into places, separately for workplaces and residences.
 
     Two stay coordinates of the same place type closer than ``radius_m`` are
-    linked (a grid equi-join on neighbouring cells, no cross product); a
+    linked (an equi-join on neighbouring cubes, no cross product); a
     place is a connected component of those links.  One row per place:
     its stay-weighted centre, extent and counts.
     """
@@ -86,23 +92,24 @@ def stay_point_clusters(long_runs: DataFrame, radius_m: int = CLUSTER_RADIUS_M,
         F.count(F.lit(1)).alias("n_stays"),
         F.sum("dwell_s").alias("dwell_s"),
     )
-    g = radius_m / 111195.0 * 2  # grid size in degrees, comfortably above the radius
+    # Cubes of space, not degrees: they are as wide at every latitude.
+    lon, lat = F.radians("lon"), F.radians("lat")
+    cube = lambda axis: F.floor(axis * (EARTH_RADIUS_M / radius_m)).cast("long")
     ids = coords.select(
         "place_type",
         "lon",
         "lat",
         F.concat_ws("|", "place_type", F.format_string("%.7f", "lon"), F.format_string("%.7f", "lat")).alias("v"),
-        F.floor(F.col("lon") / g).alias("gx"),
-        F.floor(F.col("lat") / g).alias("gy"),
+        cube(F.cos(lat) * F.cos(lon)).alias("x"),
+        cube(F.cos(lat) * F.sin(lon)).alias("y"),
+        cube(F.sin(lat)).alias("z"),
     )
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    probes = ids.select("place_type", "v", "lon", "lat", F.explode(offsets).alias("dx"), "gx", "gy").select(
-        "place_type", "v", "lon", "lat", (F.col("gx") + F.col("dx")).alias("gx"), F.explode(offsets).alias("dy"), "gy"
-    ).select("place_type", "v", "lon", "lat", "gx", (F.col("gy") + F.col("dy")).alias("gy"))
-    other = ids.select(
-        "place_type", F.col("v").alias("w"), F.col("lon").alias("olon"), F.col("lat").alias("olat"), "gx", "gy"
+    around = F.array(*[F.struct(*[F.lit(d).alias(n) for n, d in zip("xyz", step)]) for step in product((-1, 0, 1), repeat=3)])
+    probes = ids.withColumn("step", F.explode(around)).select(
+        "place_type", "v", "lon", "lat", *[(F.col(n) + F.col(f"step.{n}")).alias(n) for n in "xyz"]
     )
-    links = probes.join(other, ["place_type", "gx", "gy"]).where(
+    other = ids.select("place_type", F.col("v").alias("w"), F.col("lon").alias("olon"), F.col("lat").alias("olat"), "x", "y", "z")
+    links = probes.join(other, ["place_type", "x", "y", "z"]).where(
         (F.col("v") < F.col("w")) & (distance_m_raw("lon", "lat", "olon", "olat") < radius_m)
     )
     comp = connected_components(ids.select("v"), links.select(F.col("v").alias("src"), F.col("w").alias("dst")))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import parse_stamp, time_of_day
-from celltrail.operators.joins import broadcast_if_bounded
 from celltrail.operators.lineage import cut_lineage
+from celltrail.sources.shared import materialize
 
 SECONDS_PER_DAY = 86400
 LATEST_TIME = "235959"
@@ -57,7 +57,7 @@ def nearby_index(points: DataFrame, key: str = "imsi") -> DataFrame:
 def valid_time_param(p: Column) -> Column:
     """Exactly six ASCII digits HHmmss with HH <= 23, mm <= 59, ss <= 59."""
     return F.coalesce(
-        p.rlike("^[0-9]{6}$")
+        p.rlike("^[0-9]{6}\\z")
         & (F.substring(p, 1, 2).cast("int") <= 23)
         & (F.substring(p, 3, 2).cast("int") <= 59)
         & (F.substring(p, 5, 2).cast("int") <= 59),
@@ -92,13 +92,12 @@ def resolve_snapshot_ticks(requests: DataFrame, positions: DataFrame, key: str =
     )
     # Positions are unique per (subscriber, second): rows per tick are its subscribers.
     # The time axis with subscribers per tick: at most 86,400 rows a day.  It
-    # feeds both the floor table and the counts, so it is materialised once
-    # instead of recomputing the positions for each use.
-    counts = cut_lineage(
+    # feeds both the floor table and the counts, so it is written once, and
+    # Spark chooses the joins from its file size.
+    counts = materialize(
         positions.groupBy(F.col("ts").alias("tick")).agg(F.count(F.lit(1)).alias("n_at_tick"))
     )
-    floor = F.broadcast(tick_floor(counts.select(F.col("tick").alias("ts"))))
-    counts = F.broadcast(counts)
+    floor = tick_floor(counts.select(F.col("tick").alias("ts")))
     resolved = snaps.join(
         floor, F.when(snaps["valid"], snaps["time_param"].cast("int")) == floor["tod"], "left"
     ).select("request_id", "valid", "tick")
@@ -151,6 +150,6 @@ def nearby_lookup(requests: DataFrame, points: DataFrame, key: str = "imsi") ->
     asks = requests.where(F.col("endpoint") == "nearby_stations").select(
         "request_id", F.col("imsi").alias(key), parse_stamp(F.col("stamp")).alias("ts")
     ).where(F.col("ts").isNotNull() & F.col(key).isNotNull())
-    hits = points.select(key, "ts", "nearest").join(broadcast_if_bounded(asks), [key, "ts"], "inner")
+    hits = points.select(key, "ts", "nearest").join(asks, [key, "ts"], "inner")
     items = hits.select("request_id", F.inline("nearest"))
     return items.groupBy("request_id", "name").agg(F.max("distance_m").alias("distance_m"))

@@ -19,13 +19,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.geo import EARTH_RADIUS_M, distance_m
 from celltrail.operators.cleaning import located_towers
-from celltrail.operators.joins import broadcast_if_bounded, session_key
 from celltrail.operators.lineage import cut_lineage
+from celltrail.sources.shared import materialize
 
 K_NEAREST = 6
 BASE_GRID_DEG = 0.02
@@ -74,12 +74,14 @@ def _search(points: DataFrame, stops: DataFrame, g: float, k: int, final: bool)
             (F.floor(F.col("lat") / g) + F.col("dy")).alias("gy"),
         )
     )
-    binned = stops.select(
+    # Across the 180th meridian a stop is also found a full turn to either side.
+    turns = F.array(*[F.lit(t) for t in ((0.0,) if final else (-360.0, 0.0, 360.0))])
+    binned = stops.select("stop_id", "name", "lon", "lat", F.explode(turns).alias("turn")).select(
         "stop_id",
         "name",
         F.col("lon").alias("s_lon"),
         F.col("lat").alias("s_lat"),
-        F.floor(F.col("lon") / g).alias("gx"),
+        F.floor((F.col("lon") + F.col("turn")) / g).alias("gx"),
         F.floor(F.col("lat") / g).alias("gy"),
     )
     cand = probes.join(binned, ["gx", "gy"], "left").select(
@@ -94,10 +96,13 @@ def _search(points: DataFrame, stops: DataFrame, g: float, k: int, final: bool)
             ),
         ).alias("c"),
     )
-    # One aggregate per coordinate: its candidates are bounded by the stop
-    # table, whose size is checked before it is broadcast.
-    ranked = cand.groupBy("lon", "lat").agg(
-        F.slice(F.array_sort(F.collect_list("c")), 1, k).alias("items")
+    # The rank limit drops candidates before the shuffle; k of each coordinate are collected.
+    best = Window.partitionBy("lon", "lat").orderBy(F.col("c").asc_nulls_last())
+    ranked = (
+        cand.withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= k)
+        .groupBy("lon", "lat")
+        .agg(F.array_sort(F.collect_list("c")).alias("items"))
     )
     per_point = ranked.select(
         "lon",
@@ -116,30 +121,22 @@ def _search(points: DataFrame, stops: DataFrame, g: float, k: int, final: bool)
     return resolved
 
 
-_MEMO: dict[tuple, DataFrame] = {}
-
-
 def nearest_stops_of_coordinates(
     coords: DataFrame, stops: DataFrame, k: int = K_NEAREST, base_grid_deg: float = BASE_GRID_DEG
 ) -> DataFrame:
     """Per distinct (lon, lat): up to k stops as (stop_id, name, distance_m), nearest first.
 
     Ties on the rounded distance go to the lower stop_id.  Stops with a null
-    coordinate are skipped.  The result is a small derived dimension; it is
-    materialised and reused for the same inputs within the Spark
-    application, so jobs that classify several times search once.
+    coordinate are skipped.  The result is written once, so later joins plan
+    with its file size; jobs that classify several times pass it on.
     """
-    key = session_key(coords) + session_key(stops)[1:] + (k, base_grid_deg)
-    if key not in _MEMO:
-        _MEMO[key] = cut_lineage(_nearest_search(coords, stops, k, base_grid_deg))
-    return _MEMO[key]
+    return materialize(_nearest_search(coords, stops, k, base_grid_deg))
 
 
 def _nearest_search(coords: DataFrame, stops: DataFrame, k: int, base_grid_deg: float) -> DataFrame:
     usable = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         "stop_id", "name", "lon", "lat"
     )
-    usable = broadcast_if_bounded(usable)
     pending = coords.select("lon", "lat").distinct()
     parts = []
     schedule = grid_schedule(base_grid_deg)

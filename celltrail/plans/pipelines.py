@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE
 from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_towers
-from celltrail.operators.joins import NEAREST_BROADCAST_ROWS, broadcast_if, is_bounded
 from celltrail.operators.modes import classify, near_subway, near_transit
 from celltrail.operators.motion import with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
+from celltrail.sources.shared import materialize
 
 POINT_COLUMNS = [
     "imsi",
@@ -49,35 +49,17 @@ def coordinate_stops(towers: DataFrame, stops: DataFrame, k: int = K_NEAREST) ->
     )
 
 
-def attach_nearest(
-    df: DataFrame, towers: DataFrame, stops: DataFrame, k: int = K_NEAREST, nearest: DataFrame | None = None
-) -> DataFrame:
-    """Add each point's nearest stops by its coordinate.
-
-    ``nearest`` may be a precomputed :func:`coordinate_stops` table (jobs
-    that classify repeatedly compute it once).  The per-coordinate table has
-    at most one row per tower, so it is broadcast when the tower list is
-    within the broadcast limit.
-    """
-    table = nearest if nearest is not None else coordinate_stops(towers, stops, k)
-    near = broadcast_if(table, is_bounded(towers, NEAREST_BROADCAST_ROWS))
-    return df.join(near, ["lon", "lat"], "left").withColumn(
-        "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
-    )
-
-
 def coordinate_facts(near: DataFrame) -> DataFrame:
-    """Per coordinate: a dense id of its ordered stop-name list and the two distance tests.
+    """Per coordinate: an id of its ordered stop-name list and the two distance tests.
 
-    The table has one row per tower coordinate, so numbering the distinct
-    name lists in one ordered pass is cheap.
+    The smallest row id among the coordinates with a list identifies it.
     """
     names = F.transform("nearest", lambda e: e["name"])
-    keyed = near.select("lon", "lat", names.alias("names"), "nearest")
+    keyed = near.select("lon", "lat", names.alias("names"), "nearest", F.monotonically_increasing_id().alias("row"))
     return keyed.select(
         "lon",
         "lat",
-        F.dense_rank().over(Window.orderBy("names")).cast("bigint").alias("stops_key"),
+        F.min("row").over(Window.partitionBy("names")).alias("stops_key"),
         near_transit(F.col("nearest")).alias("near_transit"),
         near_subway(F.col("nearest")).alias("near_subway"),
     )
@@ -98,19 +80,18 @@ def classify_trips(
     the end, by a broadcast join on the coordinate.
     """
     table = nearest if nearest is not None else coordinate_stops(towers, stops)
-    small = is_bounded(towers, NEAREST_BROADCAST_ROWS)
-    facts = broadcast_if(coordinate_facts(table), small)
+    facts = materialize(coordinate_facts(table))
     pts = with_motion(positions, key).join(facts, ["lon", "lat"], "left")
     pts = pts.withColumns(
         {
             # A coordinate without any stop has an empty list: one shared key.
-            "stops_key": F.coalesce("stops_key", F.lit(0).cast("bigint")),
+            "stops_key": F.coalesce("stops_key", F.lit(-1).cast("bigint")),
             "near_transit": F.coalesce("near_transit", F.lit(False)),
             "near_subway": F.coalesce("near_subway", F.lit(False)),
         }
     )
     labelled = classify(pts, key, corrected)
-    out = labelled.join(broadcast_if(table, small), ["lon", "lat"], "left").withColumn(
+    out = labelled.join(table, ["lon", "lat"], "left").withColumn(
         "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
     )
     return out.select(*POINT_COLUMNS)

@@ -6,6 +6,8 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,12 @@ from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
 from celltrail.plans import pipelines
 from celltrail.sources import saved_points, tables
+from celltrail.sources.shared import materialize
 from celltrail.streaming import jobs as stream_jobs
 from celltrail.streaming import keyed_log
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TASK_ID = 5913  # a travel-mode task with both window bounds
 SNAPSHOT_TIME = "235959"
 
@@ -467,18 +472,26 @@ def approx_top_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_top_towers(cleaning.clean_signals(_raw(spark, data_dir)))
 
 
-def travel_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on saved labelled points, save the model, predict held-out subscribers."""
+def travel_mode_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on saved labelled points, save the model, predict held-out subscribers.
+
+    The model goes to ``model_dir``, by default a new folder below the
+    session's shared one; the log names it with the held-out accuracy.
+    """
     saved = _saved(spark, data_dir)
     model = learning.train_mode_model(saved)
-    model.write().overwrite().save(keyed_log.job_folder(spark, "travel_mode_model"))
-    return learning.predict_held_out(model, saved)
+    model_dir = model_dir or keyed_log.job_folder(spark, "travel_mode_model")
+    model.write().save(model_dir)
+    predictions = materialize(learning.predict_held_out(model, saved))
+    log.info("travel mode model in %s: held-out accuracy %.4f", model_dir, learning.accuracy(predictions))
+    return predictions
 
 
 def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day speed and level per stop name and slot from the observed day."""
     stops = _stops(spark, data_dir)
-    sums = congestion.observation_sums(congestion.transit_observations(points(spark, data_dir)), stops)
+    labelled = pipelines.classify_trips(positions(spark, data_dir), _towers(spark, data_dir), stops, corrected=True)
+    sums = congestion.observation_sums(congestion.transit_observations(labelled), stops, corrected=True)
     return forecast.congestion_forecast(sums, stops)
 
 

@@ -17,7 +17,7 @@ from celltrail.functions.codecs import four_decimals, pack_coord, pack_stations,
 from celltrail.functions.labels import MODE_LABELS, from_label, to_label
 
 MIN_FIELDS = 9
-WHOLE_METRES = "^[0-9]+(\\.0+)?$"
+WHOLE_METRES = "^[0-9]+(\\.0+)?\\z"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
         F.size(f).alias("_n"),
         field(1).alias("imsi"),
         parse_stamp(field(2)).alias("ts"),
-        F.when(dist_txt.rlike(WHOLE_METRES), F.regexp_extract(dist_txt, "^([0-9]+)", 1).cast("bigint")).alias("distance_m"),
-        F.when(field(4).rlike("^[0-9]+$"), field(4).try_cast("bigint")).alias("dt_s"),
-        F.when(field(5).rlike("^[0-9]+(\\.[0-9]+)?$"), field(5).try_cast("double")).alias("speed"),
+        F.when(dist_txt.rlike(WHOLE_METRES), F.regexp_extract(dist_txt, "^([0-9]+)", 1).try_cast("bigint")).alias("distance_m"),
+        F.when(field(4).rlike("^[0-9]+\\z"), field(4).try_cast("bigint")).alias("dt_s"),
+        F.when(field(5).rlike("^[0-9]+(\\.[0-9]+)?\\z"), field(5).try_cast("double")).alias("speed"),
         field(6).alias("cell"),
         coord["lon"].alias("lon"),
         coord["lat"].alias("lat"),
@@ -110,6 +110,16 @@ def write_points_table(points: DataFrame, path: str) -> None:
     points.withColumn("hour", F.hour("ts")).write.mode("overwrite").partitionBy("hour").parquet(path)
 
 
+def write_positions_table(positions: DataFrame, path: str) -> None:
+    """Write positions as a typed Parquet table partitioned by local day.
+
+    Days that ``positions`` holds replace the same days in the folder; the
+    other days stay, and readers can skip them.
+    """
+    by_day = positions.withColumn("day", F.to_date("ts"))
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 def write_position_lines(positions: DataFrame, path: str) -> None:
     """Write positions as ``imsi,yyyyMMddHHmmss,cell,lon,lat`` text lines."""
     from celltrail.functions.codecs import plain_number

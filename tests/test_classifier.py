@@ -1,4 +1,4 @@
-"""The window-based classifier against a literal row-by-row walk of the classification rules."""
+"""The window-based classifier against the rule tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from celltrail.functions import speed
 from celltrail.operators.itinerary import compress_stays
 from celltrail.operators.modes import classify
 from celltrail.operators.stays import long_stays
-from trajectories import enrich, golden, random_trajectories, sequential_modes
+from trajectories import enrich, golden, random_trajectories, expected_modes
 
 SCHEMA = "imsi string, ts timestamp_ntz, distance_m bigint, dt_s bigint, nearest array<struct<name:string,distance_m:bigint>>"
 
@@ -35,7 +35,7 @@ def expected(rows, corrected):
     want = {}
     for _, grp in groupby(rows, key=lambda r: r["imsi"]):
         grp = list(grp)
-        for r, m in zip(grp, sequential_modes(grp, corrected)):
+        for r, m in zip(grp, expected_modes(grp, corrected)):
             want[(r["imsi"], r["ts"])] = m
     return want
 
@@ -72,7 +72,7 @@ def test_golden_places_and_itinerary(spark):
     assert [i + 1 for i, t in enumerate(all_ts) if t not in kept_c] == [2]
 
 
-def test_random_trajectories_match_sequential_rules(spark):
+def test_random_trajectories_match_the_rule_tables(spark):
     for seed in (1, 2, 3):
         rows = enrich(random_trajectories(random.Random(seed), 400))
         for corrected in (False, True):

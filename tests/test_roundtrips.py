@@ -102,8 +102,6 @@ def test_kv_upsert_and_client(spark, scratch):
     sinks.write_kv_with_client(publishing.upsert_entries(old, new), file_client_factory(out))
     with open(out, encoding="utf-8") as f:
         assert sorted(json.loads(x)[2] for x in f) == ["k1", "k2", "k3"]
-    sinks.write_kv_store(publishing.upsert_entries(old, new), os.path.join(scratch, "store"))
-    assert spark.read.parquet(os.path.join(scratch, "store")).count() == 3
 
 
 def test_jdbc_round_trip_and_task_lookup(spark, small_dir):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from fractions import Fraction
+from itertools import groupby, pairwise
 
 DAY = dt.datetime(2018, 10, 3)
 SUBWAY = "地铁"
@@ -33,62 +34,59 @@ def speed_units(dist: int, dt_s: int) -> int:
     return 0 if dt_s == 0 else half_even(Fraction(dist * 10000, dt_s))
 
 
-def sequential_modes(rows: list[dict], corrected: bool = False) -> list[tuple[str, str, float]]:
-    """(base, final, damped) per row, by a literal row-by-row walk of the rules."""
-    n = len(rows)
-    base = [None] * n
-    for i in range(n):
-        if base[i] is not None:
-            continue
-        p = rows[i]
-        v = p["v"] / 10000
-        if i == 0:
-            base[i] = "stay"
-            continue
-        last = rows[i - 1]
-        lm = base[i - 1]
-        same = p["names"] == last["names"]
-        ctx = p["ctx"]
-        if same and p["dist"] != 0:
-            if lm != "stay":
-                base[i] = lm
-            elif ctx:
-                base[i] = "subway" if v > 11 else "bus" if v > 1 else "walk"
-            else:
-                base[i] = "car" if v > 1 else "walk"
-        elif same:
-            sched, j = p["dt"], i + 1
-            while j < n and rows[j]["names"] == p["names"] and rows[j]["dist"] == 0:
-                sched += rows[j]["dt"]
-                j += 1
-            if sched > 600:
-                for k in range(i, j):
-                    base[k] = "stay"
-            else:
-                base[i] = "stay" if lm in ("walk", "subway") else lm
-        elif ctx:
-            base[i] = "subway" if v > 11 else "bus"
-        else:
-            base[i] = "car" if v > 1 else "walk"
-    out, seen_car = [], False
-    for i in range(n):
-        b = base[i]
-        if b == "car":
-            seen_car = True
-        m = b
-        if b == "bus" and seen_car:
-            m = "car"
-        if b == "subway":
-            if corrected:
-                m = "subway" if rows[i]["sub"] else ("car" if seen_car else "bus")
-            else:
-                m = "car" if rows[i]["sub"] else ("subway" if seen_car else "bus")
-        v = rows[i]["v"]
-        if m in ("car", "bus") and v > 110000:
-            v = half_even(Fraction(110000 * (v - 10000), v))
-        elif m == "subway" and v > 220000:
-            v = half_even(Fraction(220000 * (v - 10000), v))
-        out.append((b, m, v / 10000))
+def step_kinds(rows: list[dict]) -> list[str]:
+    """first, moved (other stop names), drift (same names, some distance) or still, for each point."""
+    kinds = ["first"]
+    for before, here in pairwise(rows):
+        kinds.append("moved" if here["names"] != before["names"] else "drift" if here["dist"] else "still")
+    return kinds[: len(rows)]
+
+
+def pace(row: dict) -> str:
+    """fast (over 11 m/s), brisk (over 1 m/s) or slow."""
+    return "fast" if row["v"] > 110000 else "brisk" if row["v"] > 10000 else "slow"
+
+
+#: Mode of a point that ignores the one before, by (in transit context, pace).
+AFTER_MOVE = {
+    (True, "fast"): "subway", (True, "brisk"): "bus", (True, "slow"): "bus",
+    (False, "fast"): "car", (False, "brisk"): "car", (False, "slow"): "walk",
+}
+AFTER_STAY = AFTER_MOVE | {(True, "slow"): "walk"}
+
+#: Final mode of a base subway point, by (corrected, subway stop near, base car so far).
+SUBWAY_BECOMES = {
+    (False, True, False): "car", (False, True, True): "car", (False, False, False): "bus", (False, False, True): "subway",
+    (True, True, False): "subway", (True, True, True): "subway", (True, False, False): "bus", (True, False, True): "car",
+}
+LIMITS = {"car": 110000, "bus": 110000, "subway": 220000}
+
+
+def expected_modes(rows: list[dict], corrected: bool = False) -> list[tuple[str, str, float]]:
+    """(base, final, damped speed) for each point of one trajectory, looked up in the rule tables."""
+    kinds = step_kinds(rows)
+    runs = [list(run) for _, run in groupby(range(len(rows)), key=lambda i: (kinds[i] == "still") or -i)]
+    long_still = {i for run in runs if kinds[run[0]] == "still" and sum(rows[i]["dt"] for i in run) > 600 for i in run}
+    base: list[str] = []
+    for i, (row, kind) in enumerate(zip(rows, kinds)):
+        previous = base[-1] if base else "stay"
+        here = (row["ctx"], pace(row))
+        base.append(
+            {
+                "first": "stay",
+                "moved": AFTER_MOVE[here],
+                "drift": AFTER_STAY[here] if previous == "stay" else previous,
+                "still": previous if previous in ("bus", "car") and i not in long_still else "stay",
+            }[kind]
+        )
+    out = []
+    for i, row in enumerate(rows):
+        had_car = "car" in base[: i + 1]
+        final = {"bus": "car" if had_car else "bus", "subway": SUBWAY_BECOMES[corrected, row["sub"], had_car]}.get(base[i], base[i])
+        limit, v = LIMITS.get(final), row["v"]
+        if limit and v > limit:
+            v = half_even(Fraction(limit * (v - 10000), v))
+        out.append((base[i], final, v / 10000))
     return out
 
 
@@ -132,7 +130,7 @@ def golden() -> list[dict]:
 
 
 def enrich(rows: list[dict]) -> list[dict]:
-    """Add the derived facts the sequential walk needs."""
+    """Add the derived facts the rule tables need."""
     for r in rows:
         r["names"] = tuple(n for n, _ in r["nearest"])
         r["v"] = speed_units(r["dist"], r["dt"])
