@@ -8,6 +8,8 @@ reaches the last step as a handful of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(id_col).isNotNull().alias("has_id"),
         F.coalesce(F.col(id_col), F.lit(0)).cast("long").alias("id"),
         F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("tie"),
-    ).withColumn("digest", F.sha2("content", 256))
+    ).withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit("")))  # never null, so no filter computes it again
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
@@ -50,6 +52,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .groupBy("digest", "salt", "content")
         .agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("n"))
     )
+    # Dealt by digest once, for the groups and for the count of texts in each digest.
+    salted = salted.repartition("digest")
     groups = salted.groupBy("digest", "content").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
     return groups.select(
         "digest",
@@ -74,10 +78,17 @@ def _winners(docs: DataFrame, id_col: str, text_col: str, salts: int) -> DataFra
     )
 
 
-def _same_text() -> Column:
-    return (F.col("digest") == F.col("keep_digest")) & (
-        F.col("keep_content").isNull() | (F.col("content") == F.col("keep_content"))
-    )
+def _joined(rows: DataFrame, winners: DataFrame, *also: Column) -> DataFrame:
+    """Each row with its group's winner.
+
+    Texts travel to this join only for digests that different texts share.
+    """
+    same = reduce(lambda a, b: a & b, also, F.col("digest") == F.col("keep_digest"))
+    found = rows.drop("content").join(winners.where("keep_content IS NULL"), same)
+    shared = winners.where("keep_content IS NOT NULL")
+    if shared.isEmpty():
+        return found
+    return found.unionByName(rows.join(shared, same & (F.col("content") == F.col("keep_content"))).drop("content"))
 
 
 def _same_row() -> Column:
@@ -99,7 +110,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Rows that agree in text, id and length compete for one place.
     rivals = Window.partitionBy("digest", "has_id", "id", "length").orderBy("tie")
     rows = _keyed(docs, id_col, text_col).withColumn("place", F.row_number().over(rivals))
-    return rows.join(winners, _same_text()).select(
+    return _joined(rows, winners).select(
         *unpacked(docs, "keep_id", "group_size", "kept", "text_sha256"),
         F.when(F.col("keep_has_id"), F.col("keep_id")).alias("keep_id"),
         "group_size",
@@ -112,5 +123,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The rows of ``docs`` that :func:`mark_copies` keeps, with their own columns only."""
     winners = _winners(docs, id_col, text_col, salts)
     rivals = Window.partitionBy("digest", "has_id", "id", "length").orderBy("tie")
-    rows = _keyed(docs, id_col, text_col).join(winners, _same_text() & _same_row())
+    rows = _joined(_keyed(docs, id_col, text_col), winners, _same_row())
     return rows.withColumn("place", F.row_number().over(rivals)).where("place = 1").select(*unpacked(docs))
