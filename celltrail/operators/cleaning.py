@@ -220,6 +220,15 @@ def build_positions(
     return decoded.join(ranked, "rank", "inner").select("imsi", "ts", "epoch_ms", "cell", "lon", "lat")
 
 
+def build_positions_of_days(
+    raw: DataFrame, towers: DataFrame, first_day: dt.date, last_day: dt.date, tz: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Positions of all local days from ``first_day`` to ``last_day``, as :func:`build_positions` gives each."""
+    start, end = epoch_bounds_of_day(first_day, tz)[0], epoch_bounds_of_day(last_day, tz)[1]
+    clean = clean_signals(raw, None, tz).where((F.col("epoch_ms") >= start) & (F.col("epoch_ms") < end))
+    return dedup_positions(geocode(clean, towers))
+
+
 def signal_quality_report(
     raw: DataFrame, towers: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str = DEFAULT_ZONE
 ) -> DataFrame:

@@ -9,6 +9,7 @@ trajectory window, and broadcast joins to the stop tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.clock import DEFAULT_ZONE
 from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_towers
 from celltrail.operators.modes import classify, near_subway, near_transit
-from celltrail.operators.motion import with_motion
+from celltrail.operators.motion import DAY_KEY, with_day_key, with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
 from celltrail.sources.shared import materialize
 
@@ -72,12 +73,14 @@ def classify_trips(
     corrected: bool = False,
     key: str = "imsi",
     nearest: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Label every position with motion, its six nearest stops, a travel mode and a damped speed.
 
     The trajectory windows carry only compact per-coordinate facts (a name
     list id and two flags); the stop lists themselves are attached once, at
-    the end, by a broadcast join on the coordinate.
+    the end, by a broadcast join on the coordinate.  ``keep`` names further
+    columns of ``positions`` to return.
     """
     table = nearest if nearest is not None else coordinate_stops(towers, stops)
     facts = materialize(coordinate_facts(table))
@@ -94,7 +97,16 @@ def classify_trips(
     out = labelled.join(table, ["lon", "lat"], "left").withColumn(
         "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
     )
-    return out.select(*POINT_COLUMNS)
+    return out.select(*POINT_COLUMNS, *keep)
+
+
+def classify_days(positions: DataFrame, towers: DataFrame, stops: DataFrame, corrected: bool = False) -> DataFrame:
+    """Labelled points of several local days, every trajectory starting afresh each day.
+
+    Adds ``day``, the local date, and keeps ``epoch_ms``.
+    """
+    keyed = with_day_key(positions.withColumn("day", F.to_date("ts")))
+    return classify_trips(keyed, towers, stops, corrected, key=DAY_KEY, keep=["day", "epoch_ms"])
 
 
 def labelled_points(

@@ -6,6 +6,7 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from celltrail.operators import (
     cleaning,
     congestion,
+    density,
     estimates,
     forecast,
     graph,
@@ -25,10 +27,11 @@ from celltrail.operators import (
     stays,
     summaries,
     tasks,
+    transit,
 )
 from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
-from celltrail.plans import pipelines
+from celltrail.plans import jobs, pipelines
 from celltrail.sources import saved_points, tables
 from celltrail.sources.shared import materialize
 from celltrail.streaming import jobs as stream_jobs
@@ -38,6 +41,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TASK_ID = 5913  # a travel-mode task with both window bounds
 SNAPSHOT_TIME = "235959"
+WEEK = (dt.date(2018, 10, 8), dt.date(2018, 10, 14))  # first and last local day of signal_history
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,3 +502,60 @@ def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_to_stay_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between consecutive long stays, by origin, destination and departure hour."""
     return stays.stay_to_stay_flows(points(spark, data_dir))
+
+
+def transit_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus and subway journeys per boarding stop, alighting stop and hour slot."""
+    return transit.transit_od_matrix(points(spark, data_dir))
+
+
+def station_dwell_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long transit riders stay near each stop name, per hour slot."""
+    return transit.station_dwell_at_stops(points(spark, data_dir))
+
+
+def population_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers at each tower every quarter hour, silent phones at their last known place."""
+    return density.population_density(positions(spark, data_dir))
+
+
+def _points_of_days(
+    spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date, corrected: bool = False
+) -> DataFrame:
+    """Labelled points of several days, from a positions table that is written by day and read back."""
+    towers = _towers(spark, data_dir)
+    raw = tables.read_signal_records(spark, tables.table_path(data_dir, "signal_history"))
+    path = keyed_log.job_folder(spark, "positions")
+    saved_points.write_positions_table(cleaning.build_positions_of_days(raw, towers, first_day, last_day), path)
+    stored = saved_points.read_positions_table(spark, path, first_day, last_day)
+    return pipelines.classify_days(stored, towers, _stops(spark, data_dir), corrected)
+
+
+def multi_day_positions(
+    spark: SparkSession, data_dir: str, first_day: dt.date = WEEK[0], last_day: dt.date = WEEK[1]
+) -> DataFrame:
+    """Positions and travel modes over several local days, each trajectory starting afresh every day."""
+    return _points_of_days(spark, data_dir, first_day, last_day).select(
+        "imsi", "day", "ts", "epoch_ms", "cell", "lon", "lat", "distance_m", "dt_s", "speed", "base_mode", "mode", "damped_speed"
+    )
+
+
+def weekly_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored serving store after each day of a week published its congestion, places and itineraries."""
+    stops = _stops(spark, data_dir)
+    week = materialize(_points_of_days(spark, data_dir, *WEEK), "day")
+    path = keyed_log.job_folder(spark, "serving_store")
+    for offset in range((WEEK[1] - WEEK[0]).days + 1):
+        day = WEEK[0] + dt.timedelta(days=offset)
+        store = jobs.publish_day(week.where(F.col("day") == F.lit(day)), stops, day, path)
+    return store.select("db", "key", "value", F.date_from_unix_date(F.col("version").cast("int")).alias("day"))
+
+
+def congestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's transit speeds beside a forecast from the days before; the log compares its error with the plain mean's."""
+    observed = congestion.transit_observations(_points_of_days(spark, data_dir, *WEEK, corrected=True))
+    sums = congestion.observation_sums(observed.withColumn("day", F.to_date("ts")), _stops(spark, data_dir), corrected=True, by=["day"])
+    tested = materialize(forecast.congestion_backtest(sums, WEEK[0]))
+    errors = forecast.forecast_errors(tested).first()
+    log.info("root mean square error: forecast %s, plain mean %s", errors["forecast_rmse"], errors["plain_rmse"])
+    return tested.drop("plain_speed")

@@ -9,7 +9,9 @@ and reading round-trip exactly (speed comes back as the damped speed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import format_stamp, parse_stamp
@@ -120,6 +122,12 @@ def write_positions_table(positions: DataFrame, path: str) -> None:
     by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
+def read_positions_table(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Positions of the local days from ``first_day`` to ``last_day``; the files of other days are skipped."""
+    schema = "imsi string, ts timestamp_ntz, epoch_ms bigint, cell string, lon double, lat double, day date"
+    return spark.read.schema(schema).parquet(path).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).drop("day")
+
+
 def write_position_lines(positions: DataFrame, path: str) -> None:
     """Write positions as ``imsi,yyyyMMddHHmmss,cell,lon,lat`` text lines."""
     from celltrail.functions.codecs import plain_number

@@ -22,17 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partitions: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared folder and read it back.
 
     Later steps start from the files instead of repeating the work before
-    them, and Spark plans joins from the files' real sizes.  The files are
-    removed when the application ends.
+    them, and Spark plans joins from the files' real sizes.  With columns in
+    ``partitions``, later filters on them skip the other files.  The files
+    are removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partitions) or None)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)

@@ -25,20 +25,22 @@ def read_kv_store(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/snapshot-{known[-1]}") if known else None
 
 
-def upsert_kv_store(entries: DataFrame, path: str) -> DataFrame:
+def upsert_kv_store(entries: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Merge ``entries`` into the store at ``path`` and return what it then holds.
 
     Each write makes a new snapshot with one entry per key.  Readers see the
     last complete one, so a failed write changes nothing; older snapshots
-    stay until the store's owner removes them.
+    stay until the store's owner removes them.  ``version`` orders the writes
+    and is by default the snapshot's number; entries written under a higher
+    one stay.
     """
     spark = entries.sparkSession
     known = _snapshots(spark, path)
-    version = known[-1] + 1 if known else 1
-    updates = entries.select(*ENTRY_COLUMNS).withColumn("version", F.lit(version).cast("bigint"))
+    snapshot = known[-1] + 1 if known else 1
+    updates = entries.select(*ENTRY_COLUMNS).withColumn("version", F.lit(snapshot if version is None else version).cast("bigint"))
     store = read_kv_store(spark, path)
     merged = upsert_entries(updates.limit(0) if store is None else store, updates)
-    merged.write.mode("overwrite").partitionBy("db").parquet(f"{path}/snapshot-{version}")
+    merged.write.mode("overwrite").partitionBy("db").parquet(f"{path}/snapshot-{snapshot}")
     return read_kv_store(spark, path)
 
 

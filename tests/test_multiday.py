@@ -1,12 +1,18 @@
-"""Day-keyed trajectories restart every day."""
+"""Jobs over several days: trajectories restart every day, later days replace stored entries."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from celltrail.operators import cleaning, congestion, forecast, itinerary, publishing
 from celltrail.operators.modes import classify
 from celltrail.operators.motion import DAY_KEY, with_day_key
+from celltrail.plans import jobs, pipelines, queries
+from celltrail.sources import tables
+from celltrail.sources.shared import materialize
 from test_classifier import to_points
 from trajectories import enrich, random_trajectories
 
@@ -22,3 +28,45 @@ def test_day_key_matches_separate_days(spark):
         "imsi", "ts", "base_mode", "mode", "damped_speed"
     )
     assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, separate.collect()))
+
+
+def test_week_matches_single_days(spark, small_dir):
+    towers, stops, raw = queries._towers(spark, small_dir), queries._stops(spark, small_dir), f"{small_dir}/signal_history.parquet"
+    week = queries.multi_day_positions(spark, small_dir)
+    columns = ["imsi", "ts", "cell", "lon", "lat", "distance_m", "dt_s", "speed", "base_mode", "mode", "damped_speed"]
+    day = dt.date(2018, 10, 10)
+    alone = cleaning.build_positions(tables.read_signal_records(spark, raw), towers, day)
+    want = pipelines.classify_trips(alone, towers, stops, keep=["epoch_ms"]).select(*columns, "epoch_ms")
+    got = week.where(F.col("day") == F.lit(day)).select(*columns, "epoch_ms")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_store_keeps_the_last_day_of_each_key(spark, small_dir, scratch):
+    stops = queries._stops(spark, small_dir)
+    days = [dt.date(2018, 10, 8), dt.date(2018, 10, 9)]
+    points = materialize(queries._points_of_days(spark, small_dir, *days))
+    want = {}
+    for day in days:
+        of_day = points.where(F.col("day") == F.lit(day))
+        store = jobs.publish_day(of_day, stops, day, f"{scratch}/store")
+        entries = publishing.congestion_kv(congestion.station_congestion(of_day, stops)).unionByName(
+            publishing.itinerary_kv(itinerary.daily_itineraries(of_day))
+        )
+        want |= {(r["db"], r["key"]): (r["value"], (day - dt.date(1970, 1, 1)).days) for r in entries.collect()}
+    held = lambda s: {(r["db"], r["key"]): (r["value"], r["version"]) for r in s.where("db <> 1").collect()}
+    assert held(store) == want
+    assert held(jobs.publish_day(of_day, stops, day, f"{scratch}/store")) == want
+
+
+def test_backtest_uses_earlier_days_only(spark):
+    days = [dt.date(2018, 10, 8) + dt.timedelta(days=i) for i in range(3)]
+    rows = [(d, n, s, 50, 50 * u) for d in days for n, s, u in [("a", "08-09", 20000), ("a", "09-10", 60000), ("b", "08-09", 90000)]]
+    schema = "day date, name string, slot string, n_obs bigint, sum_u bigint"
+    tested = forecast.congestion_backtest(spark.createDataFrame(rows, schema), days[0]).cache()
+    later = [(d, n, s, o, u * 3 if d == days[2] else u) for d, n, s, o, u in rows] + [(days[2], "new", "10-11", 1, 5)]
+    changed = forecast.congestion_backtest(spark.createDataFrame(later, schema), days[0])
+    speeds = lambda t: {(r["day"], r["name"], r["slot"]): r["forecast_speed"] for r in t.collect()}
+    assert speeds(tested).items() <= speeds(changed).items()
+    assert speeds(changed)[days[2], "new", "10-11"] > 0
+    errors = forecast.forecast_errors(tested).first()
+    assert errors["forecast_rmse"] < errors["plain_rmse"]
