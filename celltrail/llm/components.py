@@ -28,6 +28,15 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(hubs.withColumnRenamed("hub", "low")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or linked with one centre alone."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    roles = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that occurs in ``links`` (a, b).
 
@@ -37,12 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     )
-    state = None
-    while True:
-        found = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.col("low").cast("decimal(38,0)"))).first()
-        if found == state:
-            break
-        state, stars = found, materialize(_small_star(_large_star(stars)))
+    while not _settled(stars):
+        stars = materialize(_small_star(_large_star(stars)))
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )

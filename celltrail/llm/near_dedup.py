@@ -32,6 +32,7 @@ SIMILARITY_PCT = 85
 BANDS, ROWS = 25, 6  # a pair at 85 % misses all bands once in 100,000
 SKETCH_WORDS = 5  # two bits of each minimum, in 64-bit words
 HUB_ROUNDS = 2
+LABEL_JUMPS = 2  # a label follows up to four moves in a row
 SMALL_BAND = 32  # texts whose pairs are joined; more meet in blocks
 BLOCK = 400  # texts on each side of a block
 SLICE_MEMBERS = 500  # candidates that one task compares with the same text
@@ -151,15 +152,28 @@ def _distance() -> Column:
     return sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
-def _open_rows(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """(band, id, component, low, high) of the bands in which several components still meet.
+def _lowered(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after ``links`` (a, b) have joined some of their components.
+
+    Each component moves to the smallest one that it is linked with, and on to
+    where that one has moved.  Two texts with one label are connected, but
+    connected texts may still differ; the final search settles those.
+    """
+    a, b = labels.toDF("a", "x"), labels.toDF("b", "y")
+    ends = links.join(a, "a").join(b, "b").where("x <> y")
+    moves = materialize(ends.groupBy(F.greatest("x", "y").alias("component")).agg(F.min(F.least("x", "y")).alias("to")))
+    for _ in range(LABEL_JUMPS):
+        onward = moves.toDF("to", "next")
+        moves = moves.join(onward, "to", "left").select("component", F.coalesce("next", "to").alias("to"))
+    return materialize(labels.join(moves, "component", "left").select("id", F.coalesce("to", "component").alias("component")))
+
+
+def _open_rows(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(band, id, component, low, high) of the bands in which several labels still meet.
 
     ``low`` and ``high`` are (component, id) of the band's first and last row.
     """
-    placed = members.withColumn("component", F.col("id"))
-    if links is not None:
-        groups = materialize(connected_components(links))
-        placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.join(labels, "id")
     row = F.struct("component", "id")
     ends = placed.groupBy("band").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.component < high.component")
     return materialize(placed.join(ends, "band"))
@@ -235,25 +249,23 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARI
     """(id, n_shingles, component) for each row of ``docs`` (id, text); component is null where id is."""
     signed = materialize(signatures(docs, shingle))
     usable = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    equal = usable.groupBy("set_a", "set_b").agg(F.min("id").alias("node"))
+    row = F.struct("id", "n_shingles", "sketch", "bands")
+    nodes = materialize(usable.groupBy("set_a", "set_b").agg(F.min_by(row, "id").alias("node")).select("set_a", "set_b", "node.*"))
+    equal = nodes.select("set_a", "set_b", F.col("id").alias("node"))
     copies = usable.join(equal, ["set_a", "set_b"]).where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    nodes = materialize(
-        usable.join(equal.select("set_a", "set_b", F.col("node").alias("id")), ["set_a", "set_b", "id"])
-        .select("id", "n_shingles", "sketch", "bands")
-        .dropDuplicates(["id", "bands"])
-    )
     banded = nodes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = materialize(banded.join(shared.select("band"), "band"))
     # Only texts that share a band are read again; a merge join costs the same share of any input.
-    texts = materialize(docs.select("id", "text").join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
+    labels = materialize(members.select("id", F.col("id").alias("component")).distinct())
+    texts = materialize(docs.select("id", "text").join(labels.hint("merge"), "id", "left_semi"))
 
-    links = None
-    rows = _open_rows(members, links)
+    links = copies
+    rows = _open_rows(members, labels)
     for _ in range(HUB_ROUNDS):
         found = materialize(confirm_pairs(_closest_hubs(rows, nodes, percent), texts, shingle, percent))
-        links = found if links is None else materialize(links.unionByName(found))
-        rows = _open_rows(members, links)
+        links, labels = links.unionByName(found), _lowered(labels, found)
+        rows = _open_rows(members, labels)
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     rows = materialize(rows.join(sizes, "band").join(nodes, "id").select("band", "n", "id", "component", "n_shingles", "sketch", "bands"))
     x, y = (rows.where(F.col("n") <= SMALL_BAND).drop("bands").alias(side) for side in "xy")
@@ -268,7 +280,7 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARI
         _links_in_blocks(rows.where(F.col("n") > SMALL_BAND), texts, shingle, percent)
     )
 
-    components = materialize(connected_components(copies.unionByName(links).unionByName(last)))
+    components = materialize(connected_components(links.unionByName(last)))
     return signed.join(components, signed["id"] == components["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
