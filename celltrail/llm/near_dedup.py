@@ -29,7 +29,8 @@ from celltrail.sources.shared import materialize
 
 SHINGLE = 5
 SIMILARITY_PCT = 85
-BANDS, ROWS = 25, 6  # a pair at 85 % misses all bands once in 100,000
+MINIMA = 150  # in each signature
+MISSED = 1e-5  # chance that a pair just similar enough shares no band
 SKETCH_WORDS = 5  # two bits of each minimum, in 64-bit words
 HUB_ROUNDS = 2
 LABEL_JUMPS = 2  # a label follows up to four moves in a row
@@ -38,16 +39,21 @@ BLOCK = 400  # texts on each side of a block
 SLICE_MEMBERS = 500  # candidates that one task compares with the same text
 
 _rng = np.random.default_rng(7)
-_FACTOR = _rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFT = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-_SALT = _rng.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTOR = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFT = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
+_SALT = _rng.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_rows(percent: int) -> int:
+    """Minima in each band: as many as still find nearly all pairs that are this similar."""
+    fitting = (n for n in range(MINIMA, 1, -1) if MINIMA % n == 0 and (1 - (percent / 100) ** n) ** (MINIMA // n) <= MISSED)
+    return next(fitting, 1)
+
 
 def sketch_slack(percent: int) -> int:
     """Bits in which the sketches of two texts this similar may differ: the mean and five deviations."""
     apart = 1 - percent / 100
-    n = BANDS * ROWS
+    n = MINIMA
     return int(n * apart + 5 * (n * (1.5 * apart - apart**2)) ** 0.5) + 1
 
 
@@ -63,7 +69,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], shingle: int, band: int) -> Iterator[pa.RecordBatch]:
+    n_bands = MINIMA // band
     for batch in batches:
         sizes, sets, sketches, bands = [], [], [], []
         for _, data, offsets in byte_words.text_slices(batch.column(1)):
@@ -76,8 +83,8 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
                 sets.append((found.sum(dtype=np.uint64), byte_words.mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)))
                 bits = np.stack((low >> np.uint32(7), low >> np.uint32(19))).astype(np.uint8) & 1
                 sketches.append(np.packbits(bits.ravel(), bitorder="little"))
-                keys = (low.reshape(BANDS, ROWS).astype(np.uint64) * _SALT).sum(axis=1, dtype=np.uint64)
-                bands.append(byte_words.mix(keys + np.arange(BANDS, dtype=np.uint64)))
+                keys = (low.astype(np.uint64) * _SALT).reshape(n_bands, band).sum(axis=1, dtype=np.uint64)
+                bands.append(byte_words.mix(keys + np.arange(n_bands, dtype=np.uint64)))
         sets = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64)
         sketch = np.zeros((len(sizes), SKETCH_WORDS * 8), np.uint8)
         if sizes:
@@ -90,15 +97,16 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
                 pa.array(np.ascontiguousarray(sets[:, 0])),
                 pa.array(np.ascontiguousarray(sets[:, 1])),
                 as_lists(sketch.view(np.int64).ravel(), SKETCH_WORDS),
-                as_lists(np.array(bands, np.uint64).view(np.int64).ravel(), BANDS),
+                as_lists(np.array(bands, np.uint64).view(np.int64).ravel(), n_bands),
             ],
             names=["id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
         )
 
 
-def signatures(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, sketch, bands) for each row of ``docs`` (id, text)."""
-    return docs.select("id", "text").mapInArrow(lambda batches: _sign(batches, shingle), SIGNATURES)
+def signatures(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PCT) -> DataFrame:
+    """(id, n_shingles, set_a, set_b, sketch, bands) for each row of ``docs`` (id, text); the bands suit pairs from ``percent`` on."""
+    band = band_rows(percent)
+    return docs.select("id", "text").mapInArrow(lambda batches: _sign(batches, shingle, band), SIGNATURES)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -247,7 +255,7 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, shingle: int, percent: i
 
 def near_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PCT) -> DataFrame:
     """(id, n_shingles, component) for each row of ``docs`` (id, text); component is null where id is."""
-    signed = materialize(signatures(docs, shingle))
+    signed = materialize(signatures(docs, shingle, percent))
     usable = signed.where("n_shingles > 0 AND id IS NOT NULL")
     row = F.struct("id", "n_shingles", "sketch", "bands")
     nodes = materialize(usable.groupBy("set_a", "set_b").agg(F.min_by(row, "id").alias("node")).select("set_a", "set_b", "node.*"))

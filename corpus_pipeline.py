@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from celltrail.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, queries
 from celltrail.sources.shared import materialize
 
+NEAR_COPY_PCT = 80  # shared shingles from which documents count as near duplicates
+
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a recognisable language; texts that are null or have no letter go."""
@@ -24,7 +26,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, percent=NEAR_COPY_PCT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
