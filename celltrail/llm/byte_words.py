@@ -99,3 +99,11 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     if not len(words):
         return words
     return np.unique(run_fingerprints(words, min(length, len(words))))
+
+
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of each ``width`` neighbours."""
+    done = 1
+    while done * 2 <= width:
+        values, done = pick(values[:-done], values[done:]), done * 2
+    return pick(values[: len(values) - width + done], values[width - done :]) if done < width else values

@@ -1,9 +1,10 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear rolling hash over the last bytes decides where a chunk ends, so equal
-passages fall into equal chunks whatever was inserted before them.  Chunks
-are compared by digest over all documents; the document with the smallest id
-keeps each one.
+A chunk ends where a rolling hash over the last bytes is the least of its
+neighbourhood, so equal passages fall into equal chunks whatever was inserted
+before them.  Every neighbourhood has such a place, also in text that repeats
+a few words, so no passage is without chunk ends.  Chunks are compared by
+digest over all documents; the document with the smallest id keeps each one.
 """
 
 from __future__ import annotations
@@ -20,23 +21,39 @@ from celltrail.llm.columns import packed, unpacked
 from celltrail.llm.spans import join_spans, kept_bytes
 from celltrail.sources.shared import materialize
 
-CHUNK_BITS = 5  # chunks have 2 ** CHUNK_BITS bytes on average
-LOWEST_BIT = 16  # tested bits start here, so that LOWEST_BIT + CHUNK_BITS bytes count
+HASHED = 16  # bytes before a chunk's end that decide on it
+REACH = 31  # neighbouring places of which one or more end a chunk; chunks have half as many bytes on average
 MIN_REPEAT = 64  # bytes; shorter repeats are ordinary phrases
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sorted ends of all chunks; every text that isn't empty ends with one."""
+    """Sorted ends of all chunks; every text that isn't empty ends with one.
+
+    Of a passage of n bytes that two texts share, all but HASHED + 2 * REACH
+    bytes at its edges fall into the same chunks in both.
+    """
+    ends = offsets[1:][np.diff(offsets) > 0]
+    if len(data) < REACH:
+        return ends
     gear = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):  # sums of 2, 4, ... 32 neighbours, each shifted by its distance
+    for shift in (1, 2, 4, 8):  # sums of 2, 4, ... HASHED neighbours, each shifted by its distance
         gear[shift:] = gear[shift:] + (gear[:-shift] << np.uint32(shift))
-    ends = np.flatnonzero((gear >> np.uint32(LOWEST_BIT)) & np.uint32((1 << CHUNK_BITS) - 1) == 0) + 1
-    text = np.searchsorted(offsets, ends, "left") - 1
-    ends = ends[ends - offsets[text] >= LOWEST_BIT + CHUNK_BITS]  # the window lies in one text
-    ends = ends[(ends == len(data)) | (data[np.minimum(ends, len(data) - 1)] & 0xC0 != 0x80)]  # never inside a character
-    return np.union1d(ends, offsets[1:][np.diff(offsets) > 0])
+    gear = (gear ^ (gear >> np.uint32(15))) * np.uint32(0x2C1B3C6D) | np.uint32(1)
+    never = np.append(data[1:] & 0xC0 == 0x80, False)  # inside a character
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    for i in range(HASHED - 1):  # the hashed bytes lie in one text
+        never[np.minimum(begins + i, len(data) - 1)] = True
+    gear[never] = 0xFFFFFFFF
+    least = byte_words.sliding(gear, REACH, np.minimum)
+    crossing = np.zeros(len(data) + 1, np.int64)  # neighbourhoods that would leave their text
+    np.add.at(crossing, np.maximum(offsets[1:] - REACH + 1, offsets[:-1]), 1)
+    np.add.at(crossing, offsets[1:], -1)
+    least[np.cumsum(crossing)[: len(least)] > 0] = 0
+    edge = np.zeros(REACH - 1, np.uint32)
+    chosen = byte_words.sliding(np.concatenate((edge, least, edge)), REACH, np.maximum) == gear
+    return np.union1d(np.flatnonzero(chosen & ~never) + 1, ends)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,19 +63,27 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = chunk_ends(data, offsets)
             starts = np.append(0, ends[:-1])[: len(ends)]
             text = np.searchsorted(offsets, starts, "right") - 1
+            digests = byte_words.span_digests(data, starts, ends)
+            # Equal chunks in a row, as in a line of dashes, need only one.
+            first = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (text[1:] != text[:-1]))[: len(ends)])
+            starts, text, digests = starts[first], text[first], digests[first]
+            ends = ends[np.append(first[1:], len(ends))[: len(first)] - 1]
             yield pa.record_batch(
                 [
                     ids.take(pa.array(row + text)),
                     pa.array((starts - offsets[text]).astype(np.int32)),
                     pa.array((ends - starts).astype(np.int32)),
-                    pa.array(byte_words.span_digests(data, starts, ends).view(np.int64)),
+                    pa.array(digests.view(np.int64)),
                 ],
                 names=["id", "start", "length", "digest"],
             )
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """(id, start, length, digest) of every chunk of ``docs`` (id, text), in UTF-8 bytes."""
+    """(id, start, length, digest) of every chunk of ``docs`` (id, text), in UTF-8 bytes.
+
+    Equal chunks that follow each other are one row with the length of all.
+    """
     return docs.select("id", "text").mapInArrow(_chunks, "id long, start int, length int, digest long")
 
 

@@ -36,14 +36,6 @@ PART_BYTES = 16 << 20  # text that one task sorts, and anchors' share that one t
 _U = np.uint64
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The least or greatest of each ``width`` neighbours."""
-    done = 1
-    while done * 2 <= width:
-        values, done = pick(values[:-done], values[done:]), done * 2
-    return pick(values[: len(values) - width + done], values[width - done :]) if done < width else values
-
-
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the least pieces of all strings of ``length`` bytes in each text."""
     width = length - gram + 1
@@ -52,13 +44,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tu
         return np.zeros(0, np.int64), np.zeros(0, _U)
     starts = np.arange(len(data) - gram + 1)
     hashes = byte_words.span_digests(data, starts, starts + gram) | _U(1)
-    least = _sliding(hashes, width, np.minimum)
+    least = byte_words.sliding(hashes, width, np.minimum)
     crossing = np.zeros(len(data) + 1, np.int64)  # strings that would leave their text
     np.add.at(crossing, np.maximum(offsets[1:] - length + 1, offsets[:-1]), 1)
     np.add.at(crossing, offsets[1:], -1)
     least[np.cumsum(crossing)[:n] > 0] = 0
     edge = np.zeros(width - 1, _U)
-    best = _sliding(np.concatenate((edge, least, edge)), width, np.maximum)
+    best = byte_words.sliding(np.concatenate((edge, least, edge)), width, np.maximum)
     places = np.flatnonzero(best == hashes)
     return places, hashes[places]
 
