@@ -35,9 +35,11 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal"
     r"|overlay|newsletter|subscribe|subscription|signup|login|search|sidebar|side|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager"
     r"|footer|masthead|toolbar|share|sharing|social|related|recommended|recommendations|comments?|replies|respond|disqus|discussion"
-    r"|complementary|contentinfo|hidden|skip)(?:$|[\s_-])",
+    r"|complementary|contentinfo|hidden|skip)(?=$|[\s_-])",
     re.I,
 )
+#: Those of them that a wrapper of the main text can have for what else it holds or how it is laid out.
+LAYOUT_NAMES = re.compile(r"(?:^|[_-])(?:sidebar|side|widget|menu|nav|navbar|navigation|toolbar|banner|share|sharing|social|search|login|hidden)(?:$|[_-])")
 BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -66,21 +68,60 @@ class Block:
     linked: int  # characters inside links
     aside: bool  # in a part of the page beside the main text
     part: int  # the article or main element around it; 0: none
+    marks: frozenset[str]  # names around it that mark parts beside the main text
+    stated: bool  # in an article or main element inside such names
+
+
+def name_marks(attributes: str) -> frozenset[str]:
+    """The names in class, id and role that mark a part beside the main text.
+
+    What follows the marking word of a compound is left out, so ``page-widget-text`` counts as ``page-widget``.
+    """
+    names = " ".join("".join(x[1:]) for x in ATTRIBUTE.findall(attributes)).lower()
+    return frozenset(name[: m.end()] if m.start() else name for name in names.split() for m in ASIDE_NAMES.finditer(name))
+
+
+def settle_marks(found: list[Block]) -> None:
+    """Put the blocks inside marking names aside, unless the names mark the main text itself.
+
+    They do where an article or main element inside them has more unlinked
+    text than all that is unmarked, or where a layout name holds most of the
+    page's unlinked text.  If an unmarked article or main element has text,
+    only names inside such elements are in question.
+    """
+    open_text = [b for b in found if not b.aside]
+    parts = {b.part for b in open_text if b.part and not b.marks}
+    sizes: dict[frozenset[str], int] = {}
+    stated = set()
+    for b in open_text:
+        if not parts or b.part in parts:
+            sizes[b.marks] = sizes.get(b.marks, 0) + max(0, len(b.text) - b.linked)
+            if b.stated:
+                stated.add(b.marks)
+    total, unmarked = sum(sizes.values()), sizes.pop(frozenset(), 0)
+    fitting = [
+        (size, sorted(marks))
+        for marks, size in sizes.items()
+        if size > unmarked and (marks in stated or 2 * size > total and all(LAYOUT_NAMES.search(m) for m in marks))
+    ]
+    wrappers = set(max(fitting)[1]) if fitting else set()
+    for b in open_text:
+        b.aside = not b.marks <= wrappers
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in their order."""
     found: list[Block] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, bool, int]] = []  # element, aside, part
+    open_tags: list[tuple[str, bool, int, frozenset[str], bool]] = []  # element, aside, part, marks, stated
+    outside = ("", False, 0, frozenset(), False)
     linked = links = parts = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, aside, part = open_tags[-1] if open_tags else ("", False, 0)
-            found.append(Block(text, linked, aside, part))
+            found.append(Block(text, linked, *(open_tags[-1] if open_tags else outside)[1:]))
         pieces.clear()
         linked = 0
 
@@ -109,15 +150,20 @@ def blocks(page: str) -> list[Block]:
                 del open_tags[i:]
                 break
         if not m["end"]:
-            _, aside, part = open_tags[-1] if open_tags else ("", False, 0)
-            names = " ".join("".join(x[1:]) for x in ATTRIBUTE.findall(m["attributes"]))
-            if tag in ("article", "main") and not part:
-                parts += 1
-                part = parts
+            _, aside, part, marks, stated = open_tags[-1] if open_tags else outside
+            own = name_marks(m["attributes"]) if tag not in ("body", "html") else frozenset()
+            if tag in ("article", "main"):
+                if not part:
+                    parts += 1
+                    part = parts
+                stated = stated or bool(marks) and not own
+            elif own:
+                marks, stated = marks | own, stated and own <= marks
             # A header inside an article holds its title.
-            beside = tag in ASIDE or tag == "header" and not part or tag not in ("body", "html", "article", "main") and bool(ASIDE_NAMES.search(names))
-            open_tags.append((tag, aside or beside, part))
+            beside = tag in ASIDE or tag == "header" and not part
+            open_tags.append((tag, aside or beside, part, marks, stated))
     close()
+    settle_marks(found)
     return found
 
 
