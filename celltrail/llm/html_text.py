@@ -58,6 +58,10 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+#: Thai to Khmer, kana and Han characters, whose scripts put no space between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED_WORD = 2  # their characters that count as a word
+
 LONG_WORDS, LINKED_SHARE, STOP_SHARE = 12, 0.5, 0.15
 GOOD, BAD, UNSURE = 1, 0, None
 
@@ -167,18 +171,37 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def count_words(text: str) -> int:
+    """Words between spaces, or as many as the characters of scripts without spaces make up."""
+    n = len(text.split())
+    return n if text.isascii() else max(n, len(UNSPACED.findall(text)) // UNSPACED_WORD)
+
+
 def first_pass(block: Block, stop_words: frozenset[str]) -> int | None:
     """The label that a block earns by itself."""
     words = block.text.lower().split()
     if block.aside or block.linked > LINKED_SHARE * len(block.text):
         return BAD
-    if len(words) < LONG_WORDS:
+    if count_words(block.text) < LONG_WORDS:
         return UNSURE
     if block.part or sum(w.strip(".,;:!?()\"'") in stop_words for w in words) >= STOP_SHARE * len(words):
         return GOOD
     return UNSURE
 
 
+def without_stop_words(found: list[Block], labels: list[int | None]) -> list[int | None]:
+    """``labels`` with all long blocks in doubt as good ones, if they have more words than the good ones.
+
+    The page is then in a language that the stop words don't cover, so length
+    and links alone decide.
+    """
+    words = [count_words(b.text) for b in found]
+    doubtful = [label is UNSURE and n >= LONG_WORDS for label, n in zip(labels, words, strict=True)]
+    if sum(n for n, d in zip(words, doubtful, strict=True) if d) <= sum(n for n, label in zip(words, labels, strict=True) if label == GOOD):
+        return labels
+    return [GOOD if d else label for label, d in zip(labels, doubtful, strict=True)]
+
+
 def second_pass(found: list[Block], labels: list[int | None]) -> list[int]:
     """Blocks in doubt take the label of the nearest decided ones around them in their part.
 
@@ -208,7 +231,7 @@ def main_text(page: str | None, stop_words: frozenset[str] = STOP_WORDS) -> str:
     found = blocks(page or "")
     if any(b.part and not b.aside for b in found):  # the page says where its article is
         found = [b for b in found if b.part]
-    labels = second_pass(found, [first_pass(b, stop_words) for b in found])
+    labels = second_pass(found, without_stop_words(found, [first_pass(b, stop_words) for b in found]))
     return "\n".join(b.text for b, label in zip(found, labels, strict=True) if label == GOOD)
 
 
