@@ -27,7 +27,6 @@ PATTERNS = [
 BASE_KINDS = [kind for kind, *_ in PATTERNS]
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z_]{8,}"
-TRAINING_DOCS = 5_000
 CODES = 128  # tokens are ASCII
 SMOOTHING = 0.5
 LEAST_RATIO = 12.0  # nats in favour of a random string
@@ -62,17 +61,18 @@ def pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least:
     return F.when(text.rlike(pattern), kept).otherwise(F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>"))
 
 
-def labelled_tokens(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> DataFrame:
-    """(token, random) from ``docs`` (id, text): what the patterns find against ordinary identifiers.
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """(token, random) from the texts of ``docs``: what the patterns find against ordinary identifiers.
 
-    ``max_docs`` documents, chosen by a hash of their ids, are read.
+    All documents count, so rare secrets teach the model too.
     """
-    chosen = docs.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_docs).withColumnRenamed("id", "chosen")
-    sample = docs.join(F.broadcast(chosen), F.col("id").eqNullSafe(F.col("chosen"))).select(F.coalesce("text", F.lit("")).alias("text"))
-    secrets = F.concat(*[pattern_spans(F.col("text"), p, kind, group, least) for kind, p, group, least in PATTERNS])
-    return sample.select(F.explode(secrets).alias("secret")).select(F.col("secret.value").alias("token"), F.lit(True).alias("random")).unionByName(
-        sample.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("token"), F.lit(False).alias("random"))
-    )
+
+    def tokens(pattern: str, group: int, least: int, random: bool) -> Column:
+        found = F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda token: F.char_length(token) >= least)
+        return F.transform(found, lambda token: F.struct(token.alias("token"), F.lit(random).alias("random")))
+
+    found = [tokens(pattern, group, least, True) for _, pattern, group, least in PATTERNS] + [tokens(IDENTIFIER, 0, 1, False)]
+    return docs.where("text IS NOT NULL").select(F.explode(F.concat(*found)).alias("found")).select("found.*")
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -83,9 +83,10 @@ def train(samples: DataFrame) -> list[float]:
     """
     codes = F.transform(F.split("token", ""), F.ascii)
     pairs = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: a * CODES + b)
-    counted = samples.where("token IS NOT NULL").select("random", F.explode(pairs).alias("pair")).where(f"pair BETWEEN 0 AND {CODES**2 - 1}")
+    tokens = samples.where("token IS NOT NULL").groupBy("random", "token").agg(F.count(F.lit(1)).alias("n"))
+    counted = tokens.select("random", "n", F.explode(pairs).alias("pair")).where(f"pair BETWEEN 0 AND {CODES**2 - 1}")
     counts = {True: {}, False: {}}
-    for random, pair, n in counted.groupBy("random", "pair").count().collect():
+    for random, pair, n in counted.groupBy("random", "pair").agg(F.sum("n")).collect():
         counts[random][pair] = n
 
     def chance(random: bool) -> list[float]:
