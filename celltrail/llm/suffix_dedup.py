@@ -14,6 +14,9 @@ that start at such pieces, the anchors, about one in thirteen.
    it gave out and never compares these bytes again.
 4. Equal suffixes are repeats as a whole.  The different ones are compared by
    the windows of ``length`` bytes around their anchor.
+
+An anchor with very many suffixes would be too much for one task.  The windows
+around such anchors are rows of their own, which Spark groups by digest.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from celltrail.sources.shared import materialize
 LENGTH = 50
 GRAM = 26
 PART_BYTES = 16 << 20  # text that one task sorts, and anchors' share that one task merges
+CROWD = 100_000  # suffixes at one anchor from which their windows are grouped by Spark
+_CROWDED = -1  # stands for the part where an anchor has more suffixes than that
 _U = np.uint64
 
 
@@ -69,34 +74,43 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], parts: int, length: int, g
             places, hashes = anchors(data, offsets, length, gram)
             text = row + np.searchsorted(offsets, places, "right") - 1
             group, short = _short(hashes, parts)
-            found.append(np.unique(np.rec.fromarrays((group, part[text], short, text), names="group,part,short,text")) if len(text) else [])
-        found = [x for x in found if len(x)]
+            if len(text):
+                found.append(np.unique(np.rec.fromarrays((group, part[text], short, text), names="group,part,short,text"), return_counts=True))
         if not found:
             continue
-        rows = np.concatenate(found)
+        rows, uses = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.lexsort((rows["short"], rows["part"], rows["group"]))
         group, of, short = (rows[k][order] for k in ("group", "part", "short"))
         new = np.append(True, (group[1:] != group[:-1]) | (of[1:] != of[:-1]) | (short[1:] != short[:-1]))
         first = np.flatnonzero(new)
         several = np.diff(np.append(first, len(new))) > 1
+        uses = np.minimum(np.add.reduceat(uses[order], first), 0xFFFF).astype(np.uint16)
         group, of, short = group[first], of[first], short[first]
         cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         ends = np.append(cuts[1:], len(group))
-        packed_rows = [(of[a:b].astype(np.int32).tobytes(), short[a:b].tobytes(), np.packbits(several[a:b]).tobytes()) for a, b in zip(cuts, ends, strict=True)]
-        yield pa.record_batch([pa.array(group[cuts]), *(pa.array(x, pa.binary()) for x in zip(*packed_rows, strict=True))], names=["range", "part", "short", "several"])
+        packed_rows = [(of[a:b].astype(np.int32).tobytes(), short[a:b].tobytes(), np.packbits(several[a:b]).tobytes(), uses[a:b].tobytes()) for a, b in zip(cuts, ends, strict=True)]
+        yield pa.record_batch([pa.array(group[cuts]), *(pa.array(x, pa.binary()) for x in zip(*packed_rows, strict=True))], names=["range", "part", "short", "several", "uses"])
+
 
+def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
+    """The anchors of one range that two documents have, for each part that needs them.
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of one range that two documents have, for each part that needs them."""
+    Those with more than ``crowd`` suffixes are listed once, for the part _CROWDED.
+    """
     part = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["part"]])
     short = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["short"]])
     several = np.concatenate([np.unpackbits(np.frombuffer(s.as_py(), np.uint8), count=len(x.as_py()) // 4).astype(bool) for s, x in zip(table["several"], table["short"], strict=True)])
+    uses = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table["uses"]])
     order = np.argsort(short, kind="stable")
-    part, short, several = part[order], short[order], several[order]
+    part, short, several, uses = part[order], short[order], several[order], uses[order]
     new = np.append(True, short[1:] != short[:-1])
     group = np.cumsum(new) - 1
     shared = (np.bincount(group) > 1) | (np.bincount(group, several) > 0)
-    part, short = part[shared[group]], short[shared[group]]
+    crowded = shared & (np.bincount(group, uses) > crowd)
+    use = (shared & ~crowded)[group]
+    once = new & crowded[group]
+    part = np.append(part[use], np.full(once.sum(), _CROWDED, part.dtype))
+    short = np.append(short[use], short[once])
     order = np.lexsort((short, part))
     part, short = part[order], short[order]
     cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
@@ -284,21 +298,55 @@ def _repeats(table: pa.Table, length: int, gram: int) -> pa.Table:
     return pa.table({"id": ids[use], "start": (places - back)[use].astype(np.int64), "end": (places + ahead)[use].astype(np.int64)})
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """(id, spans) for each document of ``docs`` (id, text) that repeats ``length`` bytes of a smaller id."""
+def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, parts: int, length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """(id, start, digest) of all strings of ``length`` bytes around the ``wanted`` anchors."""
+    for batch in batches:
+        ids = batch.column(0)
+        for row, data, offsets in byte_words.text_slices(batch.column(1)):
+            places, hashes = anchors(data, offsets, length, gram)
+            group, short = _short(hashes, parts)
+            places = places[np.isin(short.astype(np.int64) + (group << 32), wanted)]
+            text = np.searchsorted(offsets, places, "right") - 1
+            starts = places[:, None] - np.arange(length - gram + 1)
+            starts = np.unique(starts[(starts >= offsets[text][:, None]) & (starts + length <= offsets[text + 1][:, None])])
+            text = np.searchsorted(offsets, starts, "right") - 1
+            digests = byte_words.span_digests(data, starts, starts + length)
+            yield pa.record_batch(
+                [ids.take(pa.array(row + text)), pa.array((starts - offsets[text]).astype(np.int64)), pa.array(digests.view(np.int64))],
+                names=["id", "start", "digest"],
+            )
+
+
+def _crowded_repeats(texts: DataFrame, wanted: np.ndarray, parts: int, length: int, gram: int) -> DataFrame:
+    """(id, start, end) of the strings around the ``wanted`` anchors that a document with a smaller id has too."""
+    found = texts.select("id", "text").mapInArrow(lambda batches: _windows(batches, wanted, parts, length, gram), "id long, start long, digest long")
+    found = materialize(found)
+    owners = found.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    return found.join(owners, "digest").where("id > owner").select("id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = CROWD) -> DataFrame:
+    """(id, spans) for each document of ``docs`` (id, text) that repeats ``length`` bytes of a smaller id.
+
+    Anchors with more than ``crowd`` suffixes are handled apart, with the same result.
+    """
     texts = docs.where("id IS NOT NULL").select("id", "text").where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = int(-(-total // PART_BYTES)) or 1
     texts = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
     counted = texts.mapInArrow(
-        lambda batches: _count_anchors(batches, parts, length, gram), "range long, part binary, short binary, several binary"
+        lambda batches: _count_anchors(batches, parts, length, gram), "range long, part binary, short binary, several binary, uses binary"
     )
-    shared = materialize(counted.groupBy("range").applyInArrow(_shared_anchors, "part long, range long, short binary"))
-    runs = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
+    shared = materialize(counted.groupBy("range").applyInArrow(lambda table: _shared_anchors(table, crowd), "part long, range long, short binary"))
+    runs = texts.groupBy("part").cogroup(shared.where(F.col("part") != _CROWDED).groupBy("part")).applyInArrow(
         lambda left, right: _sorted_runs(left, right, parts, length, gram),
         "range long, shared binary, rest binary, ids binary, places binary",
     )
     found = runs.groupBy("range").applyInArrow(lambda table: _repeats(table, length, gram), "id long, start long, end long")
+    crowded = shared.where(F.col("part") == _CROWDED).select("range", "short").collect()
+    if crowded:
+        wanted = np.concatenate([np.frombuffer(short, np.uint32).astype(np.int64) + (group << 32) for group, short in crowded])
+        found = found.unionByName(_crowded_repeats(texts, wanted, parts, length, gram))
     return join_spans(found)
 
 
