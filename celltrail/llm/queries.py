@@ -19,6 +19,7 @@ from celltrail.llm import (
     near_dedup,
     secret_scan,
     suffix_dedup,
+    toxicity,
 )
 from celltrail.llm.spans import kept_bytes, spans_length
 
@@ -103,3 +104,12 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("spans").isNull(), 0).otherwise(F.size("spans")).cast("long").alias("n_spans"),
         F.sha2(kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the documents is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = read(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), "toxic")
+    model = toxicity.train(docs.where("NOT held_out").select(F.col("doc_id").alias("id"), "text"), labels)
+    return toxicity.score(docs, model).select("row.doc_id", "row.held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
