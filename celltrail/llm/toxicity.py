@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from celltrail.llm.columns import packed, unpacked
 
-TRAINING_DOCS = 6_000  # labelled documents that a model learns from at most
+TRAINING_DOCS = 5_000  # labelled documents that a model learns from at most
 GRAM_SIZES = (3, 4, 5, 6)  # characters, a space at either end of a word included
 BUCKETS = 1 << 17  # n-grams share vectors by hash
 HALF_TRUSTED = 200  # different n-grams with which a text's average counts half
@@ -29,7 +29,7 @@ DIMENSIONS = 6
 EPOCHS = 8
 BATCH = 128
 LEARNING_RATE = 0.3
-BLOCK = 1 << 20  # characters handled at once, also within one text
+BLOCK = 1 << 18  # characters handled at once, also within one text
 
 _U = np.uint64
 
@@ -116,18 +116,18 @@ def subwords(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndar
 
 
 def _shares(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, bucket, share of the text's n-grams), by text, for every bucket that a text has."""
-    keys, shares = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+    """(text number, bucket, share of the text's n-grams) for every bucket that a text has, in small types."""
+    texts_of, buckets, shares = [], [], []
     for begin, end in _slices(texts):
         found = [(size, text * BUCKETS + bucket) for size, text, bucket in subwords(texts[begin:end])]
         different = np.unique(np.concatenate([key for size, key in found if size == GRAM_SIZES[0]])) // BUCKETS
         key, count = np.unique(np.concatenate([key for _, key in found]), return_counts=True)
         text = key // BUCKETS
         weight = trust(np.bincount(different, minlength=end - begin)) / np.maximum(np.bincount(text, count, end - begin), 1)
-        keys.append(key + begin * BUCKETS)
+        texts_of.append((text + begin).astype(np.int32))
+        buckets.append((key % BUCKETS).astype(np.int32))
         shares.append((count * weight[text]).astype(np.float32))
-    key = np.concatenate(keys)
-    return key // BUCKETS, key % BUCKETS, np.concatenate(shares)
+    return np.concatenate(texts_of), np.concatenate(buckets), np.concatenate(shares)
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, epochs: int = EPOCHS) -> ToxicityModel:
@@ -139,18 +139,16 @@ def fit(texts: list[str | None], toxic: np.ndarray, epochs: int = EPOCHS) -> Tox
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(BUCKETS), 500.0 if share else -500.0)
-    text, bucket, weight = _shares(texts)
+    batches = [_shares(texts[begin : begin + BATCH]) for begin in range(0, len(texts), BATCH)]
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 1 / DIMENSIONS, (DIMENSIONS, BUCKETS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     seen_vectors, seen_softmax, seen_bias = np.full(BUCKETS, 1e-8, np.float32), np.full(softmax.shape, 1e-8), np.full(2, 1e-8)
     target = np.eye(2)[toxic]
     importance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))[:, None]
-    begins = np.searchsorted(text, np.arange(0, len(texts) + BATCH, BATCH))
     for _ in range(epochs):
-        for i in rng.permutation(len(begins) - 1):
-            part, docs = slice(begins[i], begins[i + 1]), slice(i * BATCH, (i + 1) * BATCH)
-            row, column, value = text[part] - i * BATCH, bucket[part], weight[part]
+        for i in rng.permutation(len(batches)):
+            (row, column, value), docs = batches[i], slice(i * BATCH, (i + 1) * BATCH)
             n = len(target[docs])
             average = np.stack([np.bincount(row, v[column] * value, n) for v in vectors], 1)
             odds = average @ softmax + bias
