@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.llm import byte_words
@@ -56,26 +56,25 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.union1d(np.flatnonzero(chosen & ~never) + 1, ends)
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, start, end, digest) of the chunks of each slice of a batch (id, text)."""
+    for row, data, offsets in byte_words.text_slices(batch.column(1)):
+        ends = chunk_ends(data, offsets)
+        starts = np.append(0, ends[:-1])[: len(ends)]
+        text = np.searchsorted(offsets, starts, "right") - 1
+        digests = byte_words.span_digests(data, starts, ends)
+        # Equal chunks in a row, as in a line of dashes, need only one.
+        first = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (text[1:] != text[:-1]))[: len(ends)])
+        starts, text, digests = starts[first], text[first], digests[first]
+        ends = ends[np.append(first[1:], len(ends))[: len(first)] - 1]
+        yield row + text, (starts - offsets[text]).astype(np.int32), (ends - offsets[text]).astype(np.int32), digests.view(np.int64)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0)
-        for row, data, offsets in byte_words.text_slices(batch.column(1)):
-            ends = chunk_ends(data, offsets)
-            starts = np.append(0, ends[:-1])[: len(ends)]
-            text = np.searchsorted(offsets, starts, "right") - 1
-            digests = byte_words.span_digests(data, starts, ends)
-            # Equal chunks in a row, as in a line of dashes, need only one.
-            first = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (text[1:] != text[:-1]))[: len(ends)])
-            starts, text, digests = starts[first], text[first], digests[first]
-            ends = ends[np.append(first[1:], len(ends))[: len(first)] - 1]
+        for row, starts, ends, digests in _cut(batch):
             yield pa.record_batch(
-                [
-                    ids.take(pa.array(row + text)),
-                    pa.array((starts - offsets[text]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
-                    pa.array(digests.view(np.int64)),
-                ],
-                names=["id", "start", "length", "digest"],
+                [batch.column(0).take(pa.array(row)), pa.array(starts), pa.array(ends - starts), pa.array(digests)], names=["id", "start", "length", "digest"]
             )
 
 
@@ -87,6 +86,31 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(_chunks, "id long, start int, length int, digest long")
 
 
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks (id, start, end, digest), without a digest where the batch itself shows them to be repeats.
+
+    Such chunks need not meet others of their digest any more, so however
+    often a chunk occurs, each batch sends only those of one document.
+    Neighbouring repeats are joined.
+    """
+    for batch in batches:
+        slices = list(_cut(batch))
+        if not slices:
+            continue
+        row, start, end, digest = (np.concatenate(column) for column in zip(*slices, strict=True))
+        ids = batch.column(0).to_numpy(zero_copy_only=False)[row]
+        order = np.lexsort((ids, digest))
+        begins = np.append(True, digest[order][1:] != digest[order][:-1])[: len(order)]
+        repeated = np.empty(len(order), bool)
+        repeated[order] = ids[order] > ids[order][np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        joined = repeated[1:] & repeated[:-1] & (row[1:] == row[:-1])
+        first = np.flatnonzero(np.append(True, ~joined)[: len(order)])
+        end = end[np.append(first[1:], len(order))[: len(first)] - 1]
+        yield pa.record_batch(
+            [pa.array(ids[first]), pa.array(start[first]), pa.array(end), pa.array(digest[first], mask=repeated[first])], names=["id", "start", "end", "digest"]
+        )
+
+
 def repeated_spans(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
     """(id, spans) for each document of ``docs`` (id, text) that repeats a passage of a smaller id.
 
@@ -94,10 +118,11 @@ def repeated_spans(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
     repeated chunks form one span; spans under ``min_repeat`` bytes are left
     alone.
     """
-    cut = materialize(chunks(docs.where("id IS NOT NULL")))
-    owners = cut.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    repeated = cut.join(owners.select("digest", "owner"), "digest").where("id > owner").select("id", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
-    return join_spans(repeated, min_repeat)
+    judged = docs.where("id IS NOT NULL").select("id", "text").mapInArrow(_judged, "id long, start int, end int, digest long")
+    # Repeats that are known already are spread over all tasks.
+    meeting = Window.partitionBy(F.coalesce("digest", F.xxhash64("id", "start")), F.col("digest").isNull())
+    repeated = judged.withColumn("owner", F.min("id").over(meeting)).where("digest IS NULL OR id > owner")
+    return join_spans(repeated.select("id", "start", "end"), min_repeat)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_repeat: int = MIN_REPEAT) -> DataFrame:
