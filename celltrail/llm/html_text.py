@@ -27,9 +27,9 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements whose content is never page text.
-UNSEEN = "script style noscript template svg math iframe object canvas textarea select head title audio video map datalist button".split()
+UNSEEN = "script style noscript template svg math iframe object canvas textarea select title audio video map datalist button".split()
 #: Elements that hold parts of a page beside the main text.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id and role that mark such parts.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal"
@@ -39,7 +39,7 @@ ASIDE_NAMES = re.compile(
     re.I,
 )
 #: Those of them that a wrapper of the main text can have for what else it holds or how it is laid out.
-LAYOUT_NAMES = re.compile(r"(?:^|[_-])(?:sidebar|side|widget|menu|nav|navbar|navigation|toolbar|banner|share|sharing|social|search|login|hidden)(?:$|[_-])")
+LAYOUT_NAMES = re.compile(r"(?:^|[_-])(?:sidebar|side|widget|menu|nav|navbar|navigation|toolbar|banner|share|sharing|social|search|login|hidden|form)(?:$|[_-])")
 BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -50,6 +50,7 @@ IMPLIED_END = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b[^>]*/>"
     rf"|<(?P<unseen>{'|'.join(UNSEEN)})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"|<[/!?a-z][^>]*(?:>|\Z)"
@@ -156,6 +157,8 @@ def blocks(page: str) -> list[Block]:
         if not m["end"]:
             _, aside, part, marks, stated = open_tags[-1] if open_tags else outside
             own = name_marks(m["attributes"]) if tag not in ("body", "html") else frozenset()
+            if tag == "form":  # some servers put the whole page into one
+                own |= {"form"}
             if tag in ("article", "main"):
                 if not part:
                     parts += 1

@@ -22,13 +22,34 @@ from pyspark.sql import types as T
 from celltrail.llm.columns import packed, unpacked
 
 TRAINING_DOCS = 10_000  # labelled documents that a model learns from at most
-WORDS_PER_LANGUAGE = 20_000
 GRAM_SIZES = (4, 3, 2, 1)
 UNKNOWN = "und"
 SMOOTHING = 0.5
 MEMORY = 200_000  # unseen words whose votes a task remembers
 
-LETTERS = re.compile(r"[^\W\d_]+")
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> Counter[str]:
+    """The words of a text and their numbers; signs such as ``½`` that only count as numbers split words."""
+    counts = Counter(WORDS.findall(text.lower()))
+    for word in [w for w in counts if not w.isalpha()]:
+        n = counts.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            counts[part] += n
+    return counts
+
+
+@dataclass
+class Frequencies:
+    """Log frequencies of words or n-grams: a row for each, and a number for each language."""
+
+    places: dict[str, int]
+    rows: np.ndarray
+
+    def get(self, key: str) -> np.ndarray | None:
+        place = self.places.get(key)
+        return None if place is None else self.rows[place]
 
 
 @dataclass
@@ -36,8 +57,8 @@ class LanguageModel:
     """Log frequencies, one number for each language, of words and n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    words: Frequencies
+    grams: dict[int, Frequencies]
     prior: np.ndarray
     seen: dict[str, np.ndarray] = field(default_factory=dict)
 
@@ -54,14 +75,14 @@ class LanguageModel:
     def _back_off(self, word: str) -> np.ndarray:
         for size in GRAM_SIZES:
             table = self.grams[size]
-            found = [table[g] for g in grams(word, size) if g in table]
+            found = [table.places[g] for g in grams(word, size) if g in table.places]
             if found:
-                return np.mean(found, axis=0)
+                return table.rows[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its share of the probability."""
-        counts = Counter(LETTERS.findall((text or "").lower()))
+        counts = letter_runs(text or "")
         if not counts or not self.languages:
             return UNKNOWN, 0.0
         total = self.prior + np.array(list(counts.values()), float) @ np.stack([self.votes(w) for w in counts])
@@ -75,32 +96,32 @@ def grams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    table = {k: np.zeros(len(languages)) for c in counts.values() for k in c}
+def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> Frequencies:
+    places = {k: i for i, k in enumerate(dict.fromkeys(k for c in counts.values() for k in c))}
+    rows = np.full((len(places), len(languages)), SMOOTHING)
     for i, language in enumerate(languages):
-        for k, n in counts[language].items():
-            table[k][i] = n
-    totals = np.array([sum(counts[x].values()) + SMOOTHING * len(table) for x in languages])
-    return {k: np.log((n + SMOOTHING) / totals) for k, n in table.items()}
+        rows[[places[k] for k in counts[language]], i] += list(counts[language].values())
+    return Frequencies(places, np.log(rows / rows.sum(axis=0)))
 
 
-def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Learn from the rows of ``labelled`` (id, text, lang) whose text and lang aren't null.
 
     ``max_docs`` documents, chosen by a hash of their ids, are enough; the
-    model keeps each language's ``max_words`` most frequent words.
+    model knows all of their words.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     chosen = usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_docs)
     sample = usable.join(F.broadcast(chosen.withColumnRenamed("id", "chosen")), F.col("id").eqNullSafe(F.col("chosen")))
     docs = dict(sample.groupBy("lang").count().collect())
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    frequent = sample.select("lang", words.alias("word")).groupBy("lang", "word").count()
-    ranked = frequent.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), False), 1, max_words).alias("top"))
+    counted = sample.select("lang", words.alias("word")).groupBy("lang", "word").count().toArrow()
     languages = sorted(docs)
     by_word = {x: Counter() for x in languages}
-    for lang, top in ranked.collect():
-        by_word[lang] = Counter({row["word"]: row["count"] for row in top})
+    # In the order of the words, so that a model doesn't depend on partitions.
+    for batch in counted.sort_by([("lang", "ascending"), ("word", "ascending")]).to_batches():
+        for lang, word, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            by_word[lang][word] = n
     by_gram = {}
     for size in GRAM_SIZES:
         counts = {x: Counter() for x in languages}
