@@ -32,7 +32,7 @@ from celltrail.operators import (
 from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
 from celltrail.plans import jobs, pipelines
-from celltrail.sources import saved_points, tables
+from celltrail.sources import kv_store, saved_points, tables
 from celltrail.sources.shared import materialize
 from celltrail.streaming import jobs as stream_jobs
 from celltrail.streaming import keyed_log
@@ -540,17 +540,29 @@ def multi_day_positions(
     )
 
 
-def weekly_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored serving store after each day of a week published its congestion, places and itineraries."""
+def _published_week(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a new serving store into which each day of a week was published."""
     stops = _stops(spark, data_dir)
     week = materialize(_points_of_days(spark, data_dir, *WEEK), "day")
     path = keyed_log.job_folder(spark, "serving_store")
     for offset in range((WEEK[1] - WEEK[0]).days + 1):
         day = WEEK[0] + dt.timedelta(days=offset)
-        store = jobs.publish_day(week.where(F.col("day") == F.lit(day)), stops, day, path)
+        jobs.publish_day(week.where(F.col("day") == F.lit(day)), stops, day, path)
+    return path
+
+
+def weekly_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored serving store after each day of a week published its congestion, places and itineraries."""
+    store = kv_store.read_kv_store(spark, _published_week(spark, data_dir))
     return store.select("db", "key", "value", F.date_from_unix_date(F.col("version").cast("int")).alias("day"))
 
 
+def serving_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's publication of a week changed in the serving store."""
+    changes = kv_store.read_changes(spark, _published_week(spark, data_dir))
+    return changes.select(F.date_from_unix_date(F.col("version").cast("int")).alias("day"), "db", "key", "old_value", "new_value")
+
+
 def congestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transit speeds beside a forecast from the days before; the log compares its error with the plain mean's."""
     observed = congestion.transit_observations(_points_of_days(spark, data_dir, *WEEK, corrected=True))

@@ -1,49 +1,14 @@
-"""Writers: the key-value store, relational tables and per-partition clients."""
+"""Writers to other systems: relational tables and per-partition clients."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from celltrail.operators.publishing import ENTRY_COLUMNS, upsert_entries
+from pyspark.sql import DataFrame
 
 KV_BATCH = 500
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the store's complete snapshots, in order."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/snapshot-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(int(f.getPath().getParent().getName().rpartition("-")[2]) for f in found or [])
-
-
-def read_kv_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The store's current entries with the ``version`` that wrote each; None before the first write."""
-    known = _snapshots(spark, path)
-    return spark.read.parquet(f"{path}/snapshot-{known[-1]}") if known else None
-
-
-def upsert_kv_store(entries: DataFrame, path: str, version: int | None = None) -> DataFrame:
-    """Merge ``entries`` into the store at ``path`` and return what it then holds.
-
-    Each write makes a new snapshot with one entry per key.  Readers see the
-    last complete one, so a failed write changes nothing; older snapshots
-    stay until the store's owner removes them.  ``version`` orders the writes
-    and is by default the snapshot's number; entries written under a higher
-    one stay.
-    """
-    spark = entries.sparkSession
-    known = _snapshots(spark, path)
-    snapshot = known[-1] + 1 if known else 1
-    updates = entries.select(*ENTRY_COLUMNS).withColumn("version", F.lit(snapshot if version is None else version).cast("bigint"))
-    store = read_kv_store(spark, path)
-    merged = upsert_entries(updates.limit(0) if store is None else store, updates)
-    merged.write.mode("overwrite").partitionBy("db").parquet(f"{path}/snapshot-{snapshot}")
-    return read_kv_store(spark, path)
-
-
 def write_kv_with_client(entries: DataFrame, client_factory: Callable[[], object], batch: int = KV_BATCH) -> None:
     """Upsert entries into an external key-value store, one connection per partition.
 

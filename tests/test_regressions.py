@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from celltrail.operators import forecast, graph, spatial, stays, tasks
 from celltrail.plans import queries
-from celltrail.sources import saved_points, sinks, tables
+from celltrail.sources import kv_store, saved_points, tables
 
 STOP = "stop_id long, lon double, lat double, kind string, name string"
 LINE = "460000000000001,20181003{time},{metres}.0,{gap},0.5000,1-2,113.1-28.2,{stops},{mode},}}"
@@ -103,9 +103,9 @@ def test_saved_track_can_open_with_a_long_stay(spark):
 def test_store_keeps_the_newest_value_of_each_key(spark, scratch):
     schema = "db int, type string, key string, field string, value string"
     path = f"{scratch}/store"
-    sinks.upsert_kv_store(spark.createDataFrame([(0, "string", "a", "", "1"), (0, "string", "b", "", "1")], schema), path)
-    sinks.upsert_kv_store(spark.createDataFrame([(0, "string", "b", "", "2"), (1, "string", "b", "", "3")], schema), path)
-    rows = sinks.read_kv_store(spark, path).select("db", "key", "value").collect()
+    kv_store.upsert_kv_store(spark.createDataFrame([(0, "string", "a", "", "1"), (0, "string", "b", "", "1")], schema), path)
+    kv_store.upsert_kv_store(spark.createDataFrame([(0, "string", "b", "", "2"), (1, "string", "b", "", "3")], schema), path)
+    rows = kv_store.read_kv_store(spark, path).select("db", "key", "value").collect()
     assert sorted(map(tuple, rows)) == [(0, "a", "1"), (0, "b", "2"), (1, "b", "3")]
 
 
