@@ -128,6 +128,19 @@ def read_positions_table(spark: SparkSession, path: str, first_day: dt.date, las
     return spark.read.schema(schema).parquet(path).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).drop("day")
 
 
+def save_positions_by_subscriber(positions: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Save positions as the catalog table ``table`` at ``path``, bucketed by subscriber and sorted by time.
+
+    Returns the table.  Whatever follows subscribers through the day then
+    reads each of them whole in one task and shuffles no positions, however
+    many analyses are run.  Choose ``buckets`` so that each fits into a
+    task's memory.  An existing table isn't replaced.
+    """
+    spread = positions.repartition(buckets, "imsi")  # one file for each bucket
+    spread.write.bucketBy(buckets, "imsi").sortBy("imsi", "ts").option("path", path).saveAsTable(table)
+    return positions.sparkSession.table(table)
+
+
 def write_position_lines(positions: DataFrame, path: str) -> None:
     """Write positions as ``imsi,yyyyMMddHHmmss,cell,lon,lat`` text lines."""
     from celltrail.functions.codecs import plain_number
