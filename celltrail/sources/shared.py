@@ -13,10 +13,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Every executor can read the configured folder, so what is written there
     survives the loss of an executor.  The temporary folder serves sessions
-    on one machine only.
+    on one machine only; on a cluster, its absence is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="celltrail-shared-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

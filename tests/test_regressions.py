@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from celltrail.operators import forecast, graph, spatial, stays, tasks
 from celltrail.plans import queries
 from celltrail.sources import kv_store, saved_points, tables
+from celltrail.sources.shared import shared_folder
 
 STOP = "stop_id long, lon double, lat double, kind string, name string"
 LINE = "460000000000001,20181003{time},{metres}.0,{gap},0.5000,1-2,113.1-28.2,{stops},{mode},}}"
@@ -135,3 +137,12 @@ def test_forecast_blends_a_slot_with_its_stop(spark):
     found = {(r["name"], r["slot"]): r["forecast_speed"] for r in forecast.congestion_forecast(sums, stops).collect()}
     assert found["a", slot] == 5.0  # 20 observations at 4 m/s and 20 at the stop's mean of 6 m/s
     assert found["b", slot] == forecast.FREE_FLOW_SPEED
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "s3://bucket/shared/"
+    assert shared_folder(session) == "s3://bucket/shared"
