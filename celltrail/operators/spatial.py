@@ -1,15 +1,13 @@
 """Exact k-nearest transit stops for tower coordinates, without a cross join.
 
-Stops are binned on a square lon/lat grid.  Each coordinate is compared only
-with the stops in the 3x3 block of grid cells around it.  The block
-guarantees a radius: no stop outside it can be closer than the distance from
-the coordinate to the block's edge.  A coordinate whose k-th candidate lies
-well inside that radius is final; the others are searched again on a grid
-twice as coarse, and a last pass on a 360-degree grid covers the whole
-globe, so the result is exact whatever the stop density.  Each round's
-result is materialised (checkpointed when the session has a checkpoint
-folder) so no round recomputes the earlier ones, and the search stops as
-soon as every coordinate is final.
+Stops lie in a quadtree: at level z the globe is divided into squares of
+360 / 2**z degrees.  A coordinate starts one level above the finest where the
+3x3 squares around it hold k stops, so dense and sparse areas alike compare it
+with some dozens of stops.  No stop outside the squares can be closer than their
+edge; where the k-th candidate is closer than that, the answer is final.
+Otherwise its distance is a bound on the true one, and a second search among
+squares wide enough for that bound settles the coordinate.  Two joins
+therefore answer everything, whatever the stop density.
 
 Positions sit on towers, so the work is bounded by the tower list, never by
 the number of signalling records.
@@ -24,29 +22,24 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.geo import EARTH_RADIUS_M, distance_m
 from celltrail.operators.cleaning import located_towers
-from celltrail.operators.lineage import cut_lineage
 from celltrail.sources.shared import materialize
 
 K_NEAREST = 6
-BASE_GRID_DEG = 0.02
-GRID_GROWTH = 2
-WHOLE_GLOBE_DEG = 360.0
+GLOBE_DEG = 360.0
+COARSEST = 2  # three of its squares in a row still fit into one turn around the globe
+FINEST = 16  # squares of about 600 m
+WHOLE_GLOBE = 0  # the level whose 3x3 squares hold every stop once
 _DEG = math.pi / 180.0
 
 
-def grid_schedule(base_deg: float = BASE_GRID_DEG, growth: int = GRID_GROWTH) -> list[float]:
-    """Grid sizes tried in turn; the last one, 360 degrees, puts every stop in one block."""
-    sizes, g = [], base_deg
-    while 3 * g <= 180.0:
-        sizes.append(g)
-        g *= growth
-    return sizes + [WHOLE_GLOBE_DEG]
+def _edge_deg(level: Column) -> Column:
+    return F.lit(GLOBE_DEG) / F.pow(F.lit(2.0), level)
 
 
-def _guaranteed_radius_m(lon: Column, lat: Column, g: float) -> Column:
-    """Lower bound in metres on the distance to any point outside the 3x3 block.
+def _guaranteed_radius_m(lon: Column, lat: Column, g: Column) -> Column:
+    """Lower bound in metres on the distance to any point outside the 3x3 squares of ``g`` degrees.
 
-    Outside the block's latitude band the meridian arc bounds the distance;
+    Outside their latitude band the meridian arc bounds the distance;
     inside it, with |lat| <= phi on both ends, the haversine formula gives
     d >= 2R asin(cos(phi) sin(dlon/2)).
     """
@@ -61,107 +54,87 @@ def _guaranteed_radius_m(lon: Column, lat: Column, g: float) -> Column:
     return F.least(lat_bound, lon_bound)
 
 
-def _search(points: DataFrame, stops: DataFrame, g: float, k: int, final: bool) -> DataFrame:
-    """Candidates within the 3x3 block at grid size g; rank and test exactness."""
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    probes = (
-        points.select("lon", "lat", F.explode(offsets).alias("dx"))
-        .select("lon", "lat", "dx", F.explode(offsets).alias("dy"))
-        .select(
-            "lon",
-            "lat",
-            (F.floor(F.col("lon") / g) + F.col("dx")).alias("gx"),
-            (F.floor(F.col("lat") / g) + F.col("dy")).alias("gy"),
-        )
-    )
-    # Across the 180th meridian a stop is also found a full turn to either side.
-    turns = F.array(*[F.lit(t) for t in ((0.0,) if final else (-360.0, 0.0, 360.0))])
-    binned = stops.select("stop_id", "name", "lon", "lat", F.explode(turns).alias("turn")).select(
-        "stop_id",
-        "name",
-        F.col("lon").alias("s_lon"),
-        F.col("lat").alias("s_lat"),
-        F.floor((F.col("lon") + F.col("turn")) / g).alias("gx"),
-        F.floor(F.col("lat") / g).alias("gy"),
+def _squares(df: DataFrame, *columns: str) -> DataFrame:
+    """The square (gx, gy) of each row's lon and lat at its level."""
+    g = _edge_deg(F.col("level"))
+    return df.select(*columns, "level", F.floor(F.col("lon") / g).alias("gx"), F.floor(F.col("lat") / g).alias("gy"))
+
+
+def _around(squares: DataFrame) -> DataFrame:
+    """Each row once for every square of the 3x3 around its own."""
+    near = lambda c: F.explode(F.array(*[F.col(c) + d for d in (-1, 0, 1)])).alias(c)
+    rest = [c for c in squares.columns if c not in ("gx", "gy")]
+    return squares.select(*rest, near("gx"), "gy").select(*rest, "gx", near("gy"))
+
+
+def _stops_in_squares(stops: DataFrame) -> DataFrame:
+    """Every stop at every level; across the 180th meridian also a full turn to either side."""
+    levels = F.explode(F.array(*[F.lit(z) for z in (WHOLE_GLOBE, *range(COARSEST, FINEST + 1))])).alias("level")
+    turns = F.explode(F.array(*[F.lit(t) for t in (-GLOBE_DEG, 0.0, GLOBE_DEG)])).alias("turn")
+    turned = stops.select("*", levels).select("*", turns).withColumn("lon", F.col("lon") + F.col("turn"))
+    in_reach = F.abs("lon") <= GLOBE_DEG / 2 + 2 * _edge_deg(F.col("level"))
+    placed = turned.where((F.col("turn") == 0) | (F.col("level") != WHOLE_GLOBE) & in_reach)
+    return _squares(
+        placed.withColumn("stop", F.struct("stop_id", "name", (F.col("lon") - F.col("turn")).alias("lon"), "lat")), "stop"
     )
-    cand = probes.join(binned, ["gx", "gy"], "left").select(
+
+
+def _with_start_level(coords: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """Each coordinate's level above the finest with k stops in the 3x3 squares around it, or the whole globe.
+
+    At the finest one itself, the k-th stop is often farther away than the edge.
+    """
+    counts = placed.groupBy("level", "gx", "gy").agg(F.count(F.lit(1)).alias("n"))
+    filled = _around(counts).groupBy("level", "gx", "gy").agg(F.sum("n").alias("n")).where(F.col("n") >= k)
+    levels = F.explode(F.array(*[F.lit(z) for z in range(COARSEST, FINEST + 1)])).alias("level")
+    own = _squares(coords.select("lon", "lat", levels), "lon", "lat")
+    finest = own.join(filled, ["level", "gx", "gy"]).groupBy("lon", "lat").agg(F.greatest(F.max("level") - 1, F.lit(COARSEST)).alias("level"))
+    return coords.join(finest, ["lon", "lat"], "left").select("lon", "lat", F.coalesce("level", F.lit(WHOLE_GLOBE)).alias("level"))
+
+
+def _search(coords: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """The k best stops in the 3x3 squares around each coordinate at its level."""
+    candidates = _around(_squares(coords, "lon", "lat")).join(placed, ["level", "gx", "gy"], "left")
+    found = candidates.select(
         "lon",
         "lat",
+        "level",
         F.when(
-            F.col("stop_id").isNotNull(),
-            F.struct(
-                distance_m("lon", "lat", "s_lon", "s_lat").alias("distance_m"),
-                F.col("stop_id"),
-                F.col("name"),
-            ),
+            F.col("stop").isNotNull(),
+            F.struct(distance_m("lon", "lat", "stop.lon", "stop.lat").alias("distance_m"), "stop.stop_id", "stop.name"),
         ).alias("c"),
     )
     # The rank limit drops candidates before the shuffle; k of each coordinate are collected.
     best = Window.partitionBy("lon", "lat").orderBy(F.col("c").asc_nulls_last())
-    ranked = (
-        cand.withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= k)
-        .groupBy("lon", "lat")
-        .agg(F.array_sort(F.collect_list("c")).alias("items"))
-    )
-    per_point = ranked.select(
-        "lon",
-        "lat",
-        "items",
-        F.size("items").alias("n"),
-        F.get("items", F.size("items") - 1)["distance_m"].alias("kth"),
-    )
-    if final:
-        resolved = per_point.withColumn("final", F.lit(True))
-    else:
-        radius = _guaranteed_radius_m(F.col("lon"), F.col("lat"), g)
-        resolved = per_point.withColumn(
-            "final", F.coalesce((F.col("n") >= k) & (F.col("kth") < radius - 1), F.lit(False))
-        )
-    return resolved
-
-
-def nearest_stops_of_coordinates(
-    coords: DataFrame, stops: DataFrame, k: int = K_NEAREST, base_grid_deg: float = BASE_GRID_DEG
-) -> DataFrame:
+    ranked = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    return ranked.groupBy("lon", "lat", "level").agg(F.array_sort(F.collect_list("c")).alias("items"))
+
+
+def nearest_stops_of_coordinates(coords: DataFrame, stops: DataFrame, k: int = K_NEAREST) -> DataFrame:
     """Per distinct (lon, lat): up to k stops as (stop_id, name, distance_m), nearest first.
 
     Ties on the rounded distance go to the lower stop_id.  Stops with a null
     coordinate are skipped.  The result is written once, so later joins plan
     with its file size; jobs that classify several times pass it on.
     """
-    return materialize(_nearest_search(coords, stops, k, base_grid_deg))
-
-
-def _nearest_search(coords: DataFrame, stops: DataFrame, k: int, base_grid_deg: float) -> DataFrame:
-    usable = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-        "stop_id", "name", "lon", "lat"
-    )
-    pending = coords.select("lon", "lat").distinct()
-    parts = []
-    schedule = grid_schedule(base_grid_deg)
-    for i, g in enumerate(schedule):
-        final = i == len(schedule) - 1
-        found = cut_lineage(_search(pending, usable, g, k, final))
-        parts.append(found.where(F.col("final")).select("lon", "lat", "items"))
-        if final:
-            break
-        pending = found.where(~F.col("final")).select("lon", "lat")
-        if pending.isEmpty():
-            break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "lon",
-        "lat",
-        F.transform(
-            "items",
-            lambda e: F.struct(
-                e["stop_id"].alias("stop_id"), e["name"].alias("name"), e["distance_m"].alias("distance_m")
-            ),
-        ).alias("nearest"),
-    )
+    usable = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("stop_id", "name", "lon", "lat")
+    placed = _stops_in_squares(usable)
+    lon, lat = F.col("lon"), F.col("lat")
+    first = _search(_with_start_level(coords.select("lon", "lat").distinct(), placed, k), placed, k)
+    # Rounding may hide half a metre of the k-th distance.
+    kth = F.when(F.size("items") >= k, F.get("items", F.lit(k - 1))["distance_m"]) + 1
+    final = (F.col("level") == WHOLE_GLOBE) | (kth < _guaranteed_radius_m(lon, lat, _edge_deg(F.col("level"))))
+    wide_enough = [
+        F.when(kth < _guaranteed_radius_m(lon, lat, F.lit(GLOBE_DEG / 2**z)), F.lit(z)) for z in range(COARSEST, FINEST + 1)
+    ]
+    next_level = F.coalesce(F.greatest(*wide_enough), F.lit(WHOLE_GLOBE))
+    first = materialize(first.select("lon", "lat", "items", F.when(~F.coalesce(final, F.lit(False)), next_level).alias("next_level")))
+    found = first.where("next_level IS NULL").select("lon", "lat", "items")
+    open_coords = first.where("next_level IS NOT NULL").select("lon", "lat", F.col("next_level").alias("level"))
+    if not open_coords.isEmpty():
+        found = found.unionByName(_search(open_coords, placed, k).select("lon", "lat", "items"))
+    item = lambda e: F.struct(e["stop_id"].alias("stop_id"), e["name"].alias("name"), e["distance_m"].alias("distance_m"))
+    return materialize(found.select("lon", "lat", F.transform("items", item).alias("nearest")))
 
 
 def tower_nearest_stops(towers: DataFrame, stops: DataFrame, k: int = K_NEAREST) -> DataFrame:

@@ -44,3 +44,14 @@ def test_fewer_stops_than_k(spark):
     coords_df = spark.createDataFrame([(10.5, 10.0)], "lon double, lat double")
     row = nearest_stops_of_coordinates(coords_df, stops_df, 6).collect()[0]
     assert [e["stop_id"] for e in row["nearest"]] == [1, 2]
+
+
+def test_lone_coordinates_beside_a_dense_area(spark):
+    rng = random.Random(5)
+    # Made-up stops: thousands within a kilometre, right beside a square's edge at 112.5 degrees.
+    stops = [(i, f"s{i}", 112.5 + rng.uniform(0, 0.01), 28.125 + rng.uniform(0, 0.01)) for i in range(2000)]
+    coords = [(112.5 - rng.expovariate(20), 28.125 - rng.expovariate(20)) for _ in range(60)]
+    coords += [(0.0, 0.0), (-180.0, -90.0), (180.0, 90.0), (112.505, 28.13)]
+    stops_df = spark.createDataFrame(stops, "stop_id bigint, name string, lon double, lat double")
+    found = nearest_stops_of_coordinates(spark.createDataFrame(coords, "lon double, lat double"), stops_df, 6).collect()
+    assert {(r["lon"], r["lat"]): [(e["stop_id"], e["distance_m"]) for e in r["nearest"]] for r in found} == brute(coords, stops, 6)
