@@ -1,21 +1,23 @@
 """Lookups served to clients: time axis, snapshots and nearby stops.
 
 The serving side asks "where is everyone at time t" and "which stops are
-near this subscriber at second s".  Both are answered here as joins: a
-snapshot is a backward as-of lookup on the time axis, which has at most
-86,400 ticks per day, so the axis is a bounded table that can be broadcast.
+near this subscriber at second s".  Both are answered here as joins; a
+snapshot request finds its tick by an as-of join with the time axis.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import parse_stamp, time_of_day
+from celltrail.operators.asof import asof_join
+from celltrail.operators.cleaning import DEFAULT_DAY
 from celltrail.operators.lineage import cut_lineage
 from celltrail.sources.shared import materialize
 
-SECONDS_PER_DAY = 86400
 LATEST_TIME = "235959"
 
 
@@ -65,44 +67,28 @@ def valid_time_param(p: Column) -> Column:
     )
 
 
-def tick_floor(axis: DataFrame) -> DataFrame:
-    """For each second of the day (as HHmmss), the latest tick at or before it.
+def resolve_snapshot_ticks(
+    requests: DataFrame, positions: DataFrame, day: dt.date | Column = DEFAULT_DAY, key: str = "imsi"
+) -> DataFrame:
+    """Validate each snapshot request's time and resolve the tick it lands on.
 
-    Built from the time axis (a ``ts`` column, one row per distinct tick)
-    and the 86,400 seconds of a day: a left join and a forward fill over a
-    bounded, ordered table.
+    The tick is the last position time at or before the request's time on
+    ``day``, a date or a column of ``requests``.  It may lie on an earlier
+    day if ``positions`` has any.
     """
-    ticks = axis.groupBy(time_of_day("ts").alias("tod")).agg(F.max("ts").alias("tick"))
-    seconds = axis.sparkSession.range(SECONDS_PER_DAY).select(
-        (
-            F.floor(F.col("id") / 3600) * 10000
-            + F.floor(F.col("id") % 3600 / 60) * 100
-            + F.col("id") % 60
-        ).cast("int").alias("tod")
-    )
-    filled = seconds.join(ticks, "tod", "left")
-    order = Window.orderBy("tod").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select("tod", F.last("tick", ignorenulls=True).over(order).alias("tick"))
-
-
-def resolve_snapshot_ticks(requests: DataFrame, positions: DataFrame, key: str = "imsi") -> DataFrame:
-    """Validate each snapshot request's time and resolve the tick it lands on."""
+    p = F.col("time_param")
+    valid = valid_time_param(p)
+    part = lambda start: F.when(valid, F.substring(p, start, 2).cast("int"))
+    seconds = part(1) * 3600 + part(3) * 60 + part(5)
+    midnight = (day if isinstance(day, Column) else F.lit(day)).cast("timestamp_ntz")
     snaps = requests.where(F.col("endpoint") == "position_snapshot").select(
-        "request_id", "time_param", valid_time_param(F.col("time_param")).alias("valid")
+        "request_id", valid.alias("valid"), F.timestamp_add("SECOND", seconds, midnight).alias("ts")
     )
     # Positions are unique per (subscriber, second): rows per tick are its subscribers.
-    # The time axis with subscribers per tick: at most 86,400 rows a day.  It
-    # feeds both the floor table and the counts, so it is written once, and
-    # Spark chooses the joins from its file size.
-    counts = materialize(
-        positions.groupBy(F.col("ts").alias("tick")).agg(F.count(F.lit(1)).alias("n_at_tick"))
-    )
-    floor = tick_floor(counts.select(F.col("tick").alias("ts")))
-    resolved = snaps.join(
-        floor, F.when(snaps["valid"], snaps["time_param"].cast("int")) == floor["tod"], "left"
-    ).select("request_id", "valid", "tick")
-    return resolved.join(counts, "tick", "left").select(
-        "request_id", "valid", "tick", F.coalesce("n_at_tick", F.lit(0)).cast("bigint").alias("n_at_tick")
+    # At most 86,400 rows a day, read twice, so they are written once.
+    ticks = materialize(positions.groupBy("ts").agg(F.count(F.lit(1)).alias("n_at_tick")))
+    return asof_join(snaps, ticks).select(
+        "request_id", "valid", F.col("match.ts").alias("tick"), F.coalesce("match.n_at_tick", F.lit(0)).cast("bigint").alias("n_at_tick")
     )
 
 
