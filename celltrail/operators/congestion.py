@@ -7,6 +7,8 @@ averaged on an exact 0.0001 grid and graded clear / congested / jammed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ FREE_FLOW_SPEED = 8.4  # m/s assumed where a slot has no observation
 HOUR_SLOTS = [f"{h:02d}-{(h + 1) % 24:02d}" for h in range(24)]
 
 
-def transit_observations(points: DataFrame, radius_m: int = OBSERVATION_RADIUS_M, speed_col: str = "damped_speed") -> DataFrame:
+def transit_observations(
+    points: DataFrame, radius_m: int = OBSERVATION_RADIUS_M, speed_col: str = "damped_speed", keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per transit point and listed stop closer than ``radius_m``.
 
     ``rank`` is the stop's 1-based position in the point's nearest list;
-    ``speed`` is the point's damped speed.
+    ``speed`` is the point's damped speed.  ``keep`` names further columns of
+    ``points`` to return.
     """
     transit = points.where(F.col("mode").isin(*TRANSIT_MODES)).select(
-        "imsi", "ts", "mode", F.col(speed_col).alias("speed"), F.posexplode("nearest").alias("pos", "stop")
+        "imsi", "ts", "mode", F.col(speed_col).alias("speed"), *keep, F.posexplode("nearest").alias("pos", "stop")
     )
     return transit.where(F.col("stop.distance_m") < radius_m).select(
         "imsi",
@@ -37,6 +42,7 @@ def transit_observations(points: DataFrame, radius_m: int = OBSERVATION_RADIUS_M
         "mode",
         hour_slot("ts").alias("slot"),
         "speed",
+        *keep,
     )
 
 
@@ -67,11 +73,12 @@ def observation_sums(observations: DataFrame, stops: DataFrame, corrected: bool
     )
 
 
-def grade(sums: DataFrame, stops: DataFrame) -> DataFrame:
-    """Turn (name, slot, n_obs, sum_u) into the congestion row with coordinate and level."""
+def grade(sums: DataFrame, stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn (by..., name, slot, n_obs, sum_u) into the congestion row with coordinate and level."""
     coords = stop_names(stops).select("name", F.col("coord.lon").alias("lon"), F.col("coord.lat").alias("lat"))
     avg = units_to_double(div_half_even("sum_u", "n_obs"))
     return sums.join(coords, "name", "inner").select(
+        *by,
         "name",
         "slot",
         "lon",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
@@ -10,6 +12,7 @@ QUANTILE_ACCURACY = 10000  # rank error at most n / accuracy
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 TOP_TOWERS = 20
+SKETCH_LG_K = 12  # 4,096 registers: a merged distinct count has a standard error of 1.6 %
 
 
 def approx_tower_hour_subscribers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,3 +54,29 @@ def approx_top_towers(clean: DataFrame, top: int = TOP_TOWERS) -> DataFrame:
     """
     counts = clean.groupBy("cell").agg(F.count(F.lit(1)).alias("n_records_est"))
     return counts.orderBy(F.col("n_records_est").desc(), F.col("cell")).limit(top)
+
+
+def daily_stop_riders(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per local day and stop name: exact observations and a mergeable sketch of the riders."""
+    return observations.groupBy(F.to_date("ts").alias("day"), "name").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.hll_sketch_agg("imsi", lg_k).alias("riders")
+    )
+
+
+def runs_of_days(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Every run of consecutive days between two dates, as (first_day, last_day)."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("first_day"))
+    return days.select("first_day", F.explode(F.sequence("first_day", F.lit(last_day))).alias("last_day"))
+
+
+def stop_riders_by_span(daily: DataFrame, spans: DataFrame) -> DataFrame:
+    """Observations and estimated distinct riders per stop name and span of days.
+
+    ``daily`` holds the rows of :func:`daily_stop_riders` and ``spans`` the
+    columns first_day and last_day, both inclusive.  Someone who rides on
+    several days of a span counts once.
+    """
+    days = spans.distinct().select("first_day", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return daily.join(days, "day").groupBy("name", "first_day", "last_day").agg(
+        F.sum("n_obs").alias("n_obs"), F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("n_riders_est")
+    )

@@ -32,7 +32,7 @@ from celltrail.operators import (
 from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
 from celltrail.plans import jobs, pipelines
-from celltrail.sources import kv_store, saved_points, tables
+from celltrail.sources import daily, kv_store, saved_points, tables
 from celltrail.sources.shared import materialize
 from celltrail.streaming import jobs as stream_jobs
 from celltrail.streaming import keyed_log
@@ -571,3 +571,26 @@ def congestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = forecast.forecast_errors(tested).first()
     log.info("root mean square error: forecast %s, plain mean %s", errors["forecast_rmse"], errors["plain_rmse"])
     return tested.drop("plain_speed")
+
+
+def stop_riders_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different riders near each stop name over any run of days in the week, from stored daily summaries."""
+    observed = congestion.transit_observations(_points_of_days(spark, data_dir, *WEEK))
+    path = keyed_log.job_folder(spark, "stop_riders")
+    daily.add_days(estimates.daily_stop_riders(observed), path)
+    return estimates.stop_riders_by_span(daily.read_days(spark, path), estimates.runs_of_days(spark, *WEEK))
+
+
+def positions_by_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is where at each second, from a table in which one second can be looked up."""
+    path = keyed_log.job_folder(spark, "positions_by_tick")
+    saved_points.write_positions_by_tick(positions(spark, data_dir), path)
+    return saved_points.read_positions_by_tick(spark, path)
+
+
+def run_analysis_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored analysis task run inside its own time window, with what each produced."""
+    path = keyed_log.job_folder(spark, "analysis_tasks")
+    return jobs.run_analysis_tasks(
+        _tasks(spark, data_dir), positions(spark, data_dir), _towers(spark, data_dir), _stops(spark, data_dir), path
+    )

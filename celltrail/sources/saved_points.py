@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.functions.clock import format_stamp, parse_stamp
+from celltrail.functions.clock import format_stamp, parse_stamp, time_of_day
 from celltrail.functions.codecs import four_decimals, pack_coord, pack_stations, unpack_coord, unpack_stations
 from celltrail.functions.labels import MODE_LABELS, from_label, to_label
 
@@ -141,6 +141,26 @@ def save_positions_by_subscriber(positions: DataFrame, table: str, path: str, bu
     return positions.sparkSession.table(table)
 
 
+def write_positions_by_tick(positions: DataFrame, path: str) -> None:
+    """Write who is where at each second: one row per subscriber and second, in time order.
+
+    Folders by day and hour, and files sorted by time, let a reader open only
+    the pages that hold the wanted second.  A busy second can span files.
+    """
+    ticks = positions.select("ts", "imsi", "lon", "lat", F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), time_of_day("ts").alias("tod"))
+    in_order = ticks.repartitionByRange("ts", "imsi").sortWithinPartitions("day", "hour", "ts", "imsi")
+    in_order.write.partitionBy("day", "hour").parquet(path)
+
+
+def read_positions_by_tick(spark: SparkSession, path: str, at: dt.datetime | None = None) -> DataFrame:
+    """The rows of :func:`write_positions_by_tick`, or those of the local second ``at`` alone."""
+    rows = spark.read.schema("ts timestamp_ntz, imsi string, lon double, lat double, tod int, day date, hour int").parquet(path)
+    if at is not None:
+        tod = at.hour * 10000 + at.minute * 100 + at.second
+        rows = rows.where((F.col("day") == F.lit(at.date())) & (F.col("hour") == at.hour) & (F.col("tod") == tod))
+    return rows.select("ts", "imsi", "lon", "lat")
+
+
 def write_position_lines(positions: DataFrame, path: str) -> None:
     """Write positions as ``imsi,yyyyMMddHHmmss,cell,lon,lat`` text lines."""
     from celltrail.functions.codecs import plain_number
