@@ -22,11 +22,13 @@ from celltrail.operators import (
     itinerary,
     learning,
     publishing,
+    roads,
     serving,
     spatial,
     stays,
     summaries,
     tasks,
+    transfers,
     transit,
 )
 from celltrail.operators.lineage import cut_lineage
@@ -594,3 +596,14 @@ def run_analysis_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_analysis_tasks(
         _tasks(spark, data_dir), positions(spark, data_dir), _towers(spark, data_dir), _stops(spark, data_dir), path
     )
+
+
+def road_congestion_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast cars move in every square of the city, per hour slot."""
+    return roads.road_congestion_map(points(spark, data_dir, corrected=True))
+
+
+def transit_transfer_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines riders need for the journeys they make."""
+    lines = tables.read_stop_lines(spark, tables.table_path(data_dir, "transit_stops"))
+    return transfers.transit_transfer_demand(transit_od_matrix(spark, data_dir), lines)

@@ -102,6 +102,15 @@ def read_transit_stops(
     )
 
 
+def read_stop_lines(spark: SparkSession, source: str) -> DataFrame:
+    """One row per stop and transit line serving it: stop_id, lon, lat, name, line.
+
+    The Parquet column ``lines`` lists a stop's lines, separated by ``;``.
+    """
+    line = F.explode(F.array_distinct(F.split("lines", ";"))).alias("line")
+    return spark.read.parquet(source).select("stop_id", "lon", "lat", "name", line).where("line != ''")
+
+
 def read_analysis_tasks(spark: SparkSession, source: str, fmt: str = "parquet", **jdbc_options) -> DataFrame:
     """Analysis task rows: task_id, task_name, times, task_type, task_status, task_params.
 
