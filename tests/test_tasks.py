@@ -43,6 +43,14 @@ def test_tasks_equal_single_runs(spark, small_dir, scratch):
         assert report[task_id]["n_results"] == alone.count()
 
 
+def test_copies_for_time_windows_are_not_shuffled(spark, small_dir):
+    windows = tasks.task_parameters(queries._tasks(spark, small_dir)).select("start_ts", "end_ts", F.col("task_id").alias("window"))
+    copies = tasks.positions_by_window(queries.materialize(queries.positions(spark, small_dir)), queries.materialize(windows), 4)
+    points = queries.pipelines.classify_trips(copies, queries._towers(spark, small_dir), queries._stops(spark, small_dir), key=jobs.TRACK, keep=["window"])
+    shuffles = [line for line in points._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(imsi" in line]
+    assert len(shuffles) == 1 and "window" not in shuffles[0]
+
+
 def test_one_second_is_looked_up_without_the_day(spark, small_dir, scratch):
     found = queries.positions(spark, small_dir).cache()
     saved_points.write_positions_by_tick(found, scratch + "/ticks")
