@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from celltrail.operators import estimates, tasks
@@ -51,6 +53,18 @@ def test_copies_for_time_windows_are_not_shuffled(spark, small_dir):
     assert len(shuffles) == 1 and "window" not in shuffles[0]
 
 
+def test_default_task_comes_from_the_table(spark, small_dir, scratch):
+    for name in ("signal_records", "cell_towers", "transit_stops"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    other_ids = queries._tasks(spark, small_dir).withColumn("task_id", F.col("task_id") + 1)
+    other_ids.write.parquet(f"{scratch}/analysis_tasks.parquet")
+    inside = queries.positions_in_task_window(spark, scratch)
+    assert_same_rows(inside, queries.positions_in_task_window(spark, small_dir, 5913))
+    assert inside.count() > 0
+    with pytest.raises(KeyError):
+        queries.positions_in_task_window(spark, scratch, 5913)
+
+
 def test_one_second_is_looked_up_without_the_day(spark, small_dir, scratch):
     found = queries.positions(spark, small_dir).cache()
     saved_points.write_positions_by_tick(found, scratch + "/ticks")
