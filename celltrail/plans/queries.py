@@ -263,9 +263,18 @@ def positions_in_task_window(spark: SparkSession, data_dir: str, task_id: int |
 
 
 def travel_mode_job(spark: SparkSession, data_dir: str, task_id: int | None = None) -> DataFrame:
-    """Labelled points of one task's window (motion restarts at the window's start)."""
-    window = positions_in_task_window(spark, data_dir, task_id)
-    return pipelines.classify_trips(window, _towers(spark, data_dir), _stops(spark, data_dir))
+    """Labelled points of one task's window (motion restarts at the window's start), written as a table and as lines.
+
+    They go to a new folder below the session's shared one, which the log names.
+    """
+    task_table = _tasks(spark, data_dir)
+    if task_id is None:
+        task_id = tasks.first_task_id(task_table, DEFAULT_TASK_TYPE)
+    path = keyed_log.job_folder(spark, "travel_mode_job")
+    raw, towers, stops = _raw(spark, data_dir), _towers(spark, data_dir), _stops(spark, data_dir)
+    points = jobs.run_travel_mode_job(spark, task_id, raw, towers, stops, task_table, path)
+    log.info("travel modes of task %s in %s", task_id, path)
+    return points
 
 
 def parse_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,14 @@ def test_default_task_comes_from_the_table(spark, small_dir, scratch):
         queries.positions_in_task_window(spark, scratch, 5913)
 
 
+def test_travel_mode_job_writes_its_points(spark, small_dir, monkeypatch, scratch):
+    monkeypatch.setattr(queries.keyed_log, "job_folder", lambda *_: scratch + "/job")
+    written = queries.travel_mode_job(spark, small_dir)
+    inside = queries.positions_in_task_window(spark, small_dir)
+    assert_same_rows(written, queries.pipelines.classify_trips(inside, queries._towers(spark, small_dir), queries._stops(spark, small_dir)))
+    assert spark.read.parquet(scratch + "/job/points").count() == spark.read.text(scratch + "/job/lines").count() == inside.count()
+
+
 def test_one_second_is_looked_up_without_the_day(spark, small_dir, scratch):
     found = queries.positions(spark, small_dir).cache()
     saved_points.write_positions_by_tick(found, scratch + "/ticks")
