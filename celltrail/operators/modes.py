@@ -38,7 +38,9 @@ subway stop stays subway, and one far from it becomes car after a base car,
 else bus.  Finally vehicle speeds are damped.
 
 All windows share the partitioning by subscriber, so the whole classifier
-costs one shuffle of the positions.
+costs one shuffle of the positions.  They use two orders only, which keeps a
+task at two sorts: newest first, to see where each run of still points ends,
+and then by time for everything that depends on earlier points.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.clock import in_service_hours
 from celltrail.functions.rounding import ROAD_LIMIT, WALK_LIMIT, damped_speed
-from celltrail.operators.motion import key_columns
+from celltrail.operators.motion import newest_first, trajectory_window
 
 MODES = ["stay", "walk", "bus", "subway", "car"]
 SUBWAY_MARKER = "地铁"  # stop names containing this are subway stations
@@ -92,10 +94,10 @@ def with_stop_facts(points: DataFrame) -> DataFrame:
 
 def with_step_kind(points: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
     """Add ``step``: first, moved, drift or still."""
-    w = Window.partitionBy(key).orderBy("ts")
+    w = newest_first(key)
     names = F.col("stops_key")
-    prev_names = F.lag(names).over(w)
-    first = F.lag(F.lit(1)).over(w).isNull()
+    prev_names = F.lead(names).over(w)
+    first = F.lead(F.lit(1)).over(w).isNull()
     step = (
         F.when(first, F.lit("first"))
         .when(~names.eqNullSafe(prev_names), F.lit("moved"))
@@ -113,16 +115,20 @@ def with_base_mode(
     dwell_s: int = DWELL_S,
 ) -> DataFrame:
     """Add ``base_mode`` from step kind, transit context, speed and dwell."""
-    w = Window.partitionBy(key).orderBy("ts")
+    later = newest_first(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = trajectory_window(key)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = with_step_kind(with_stop_facts(points), key)
     still = F.col("step") == "still"
-    # Maximal runs of still points share the id of the point that opened them.
-    df = df.withColumn("_run", F.sum(F.when(still, 0).otherwise(1)).over(running))
-    run_w = Window.partitionBy(*key_columns(key), "_run")
-    df = df.withColumn(
-        "_long", still & (F.sum(F.when(still, F.col("dt_s")).otherwise(0)).over(run_w) > dwell_s)
+    # A run of still points lasts from the point before it to its last point, which
+    # is the one before the next point that isn't still, or the trajectory's last.
+    before = F.timestamp_add("SECOND", -F.col("dt_s"), F.col("ts"))
+    run_end = F.coalesce(F.last(F.when(~still, before), ignorenulls=True).over(later), F.first("ts").over(later))
+    df = df.withColumn("_run_end", run_end)
+    df = df.withColumns(
+        {"_run_start": F.last(F.when(~still, F.col("ts")), ignorenulls=True).over(running), "_prev_step": F.lag("step").over(w)}
     )
+    long_run = still & (F.timestamp_diff("SECOND", F.col("_run_start"), F.col("_run_end")) > dwell_s)
     ctx = in_service_hours("ts") & F.col("near_transit")
     v = F.col("speed")
     moved_mode = F.when(ctx, F.when(v > fast, "subway").otherwise("bus")).otherwise(
@@ -131,25 +137,23 @@ def with_base_mode(
     restart_mode = F.when(
         ctx, F.when(v > fast, "subway").when(v > walk, "bus").otherwise("walk")
     ).otherwise(F.when(v > walk, "car").otherwise("walk"))
-    prev_step = F.lag("step").over(w)
     seed = (
         F.when(F.col("step").isin("first", "still"), F.lit("stay"))
         .when(F.col("step") == "moved", moved_mode)
-        .when(prev_step.isin("first", "still"), restart_mode)
+        .when(F.col("_prev_step").isin("first", "still"), restart_mode)
     )
-    starts = F.col("step").isin("first", "moved") | F.col("_long")
-    df = df.withColumn("_seed", seed).withColumn(
-        "_seg", F.sum(F.when(starts, 1).otherwise(0)).over(running)
+    df = df.withColumns({"_seed": seed, "_starts": F.col("step").isin("first", "moved") | long_run})
+    df = df.withColumns(
+        {"_seg": F.count_if(F.col("_starts")).over(running), "_place": F.count(F.lit(1)).over(running)}
     )
-    seg_w = Window.partitionBy(*key_columns(key), "_seg").orderBy("ts").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    vehicle = F.first(
-        F.when(F.col("_seed").isin("bus", "car"), F.col("_seed")), ignorenulls=True
-    ).over(seg_w)
-    latest = F.last("_seed", ignorenulls=True).over(seg_w)
-    return df.withColumn("base_mode", F.coalesce(vehicle, latest)).drop(
-        "_run", "_long", "_seed", "_seg", "step"
+    # The greatest of these belongs to the current segment: its first vehicle, or its start if it has none.
+    vehicle = F.col("_seed").isin("bus", "car")
+    mark = F.struct("_seg", vehicle.alias("vehicle"), (-F.col("_place")).alias("order"), F.when(vehicle, F.col("_seed")).alias("seed"))
+    ridden = F.max(F.when(F.col("_starts") | vehicle, mark)).over(running)["seed"]
+    # Every segment's first point has a seed, so the latest one is never an earlier segment's.
+    latest = F.last("_seed", ignorenulls=True).over(running)
+    return df.withColumn("base_mode", F.coalesce(ridden, latest)).drop(
+        "_run_end", "_run_start", "_prev_step", "_seed", "_starts", "_seg", "_place", "step"
     )
 
 

@@ -23,19 +23,27 @@ def trajectory_window(key: str | list[str] = "imsi") -> Window:
     return Window.partitionBy(key).orderBy("ts")
 
 
+def newest_first(key: str | list[str] = "imsi") -> Window:
+    """Each subscriber's points from the last to the first; ``lead`` gives the previous point in time."""
+    return Window.partitionBy(key).orderBy(F.desc("ts"))
+
+
 def with_motion(positions: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
     """Add dt_s, distance_m and speed since the previous point (0 on the first).
 
     speed is distance_m / dt_s in m/s, rounded half-even to 4 places, and 0
-    when no time passed.
+    when no time passed.  The points are sorted newest first, the order in
+    which the travel-mode classifier begins.
     """
-    w = trajectory_window(key)
-    prev_ts = F.lag("ts").over(w)
-    prev_lon = F.lag("lon").over(w)
-    prev_lat = F.lag("lat").over(w)
+    w = newest_first(key)
+    prev_ts = F.lead("ts").over(w)
+    prev_lon = F.lead("lon").over(w)
+    prev_lat = F.lead("lat").over(w)
+    before = positions.select("*", prev_ts.alias("_ts"), prev_lon.alias("_lon"), prev_lat.alias("_lat"))
+    prev_ts, prev_lon, prev_lat = F.col("_ts"), F.col("_lon"), F.col("_lat")
     first = prev_ts.isNull()
-    out = positions.select(
-        "*",
+    out = before.select(
+        *positions.columns,
         F.when(first, F.lit(0).cast("bigint"))
         .otherwise(F.timestamp_diff("SECOND", prev_ts, F.col("ts")))
         .alias("dt_s"),

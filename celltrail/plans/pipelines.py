@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.clock import DEFAULT_ZONE
 from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_towers
 from celltrail.operators.modes import classify, near_subway, near_transit
-from celltrail.operators.motion import DAY_KEY, with_day_key, with_motion
+from celltrail.operators.motion import with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
 from celltrail.sources.shared import materialize
 
@@ -35,6 +35,7 @@ POINT_COLUMNS = [
     "mode",
     "damped_speed",
 ]
+POSITIONS_PER_TASK = 500_000  # of several days; a task needs about 600 bytes of memory for each
 NEAREST_TYPE = "array<struct<name:string,distance_m:bigint>>"
 
 
@@ -84,8 +85,7 @@ def classify_trips(
     """
     table = nearest if nearest is not None else coordinate_stops(towers, stops)
     facts = materialize(coordinate_facts(table))
-    pts = with_motion(positions, key).join(facts, ["lon", "lat"], "left")
-    pts = pts.withColumns(
+    pts = positions.join(facts, ["lon", "lat"], "left").withColumns(
         {
             # A coordinate without any stop has an empty list: one shared key.
             "stops_key": F.coalesce("stops_key", F.lit(-1).cast("bigint")),
@@ -93,7 +93,7 @@ def classify_trips(
             "near_subway": F.coalesce("near_subway", F.lit(False)),
         }
     )
-    labelled = classify(pts, key, corrected)
+    labelled = classify(with_motion(pts, key), key, corrected)
     out = labelled.join(table, ["lon", "lat"], "left").withColumn(
         "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
     )
@@ -103,10 +103,15 @@ def classify_trips(
 def classify_days(positions: DataFrame, towers: DataFrame, stops: DataFrame, corrected: bool = False) -> DataFrame:
     """Labelled points of several local days, every trajectory starting afresh each day.
 
-    Adds ``day``, the local date, and keeps ``epoch_ms``.
+    Adds ``day``, the local date, and keeps ``epoch_ms``.  The positions are
+    counted first, so that no task gets many more than POSITIONS_PER_TASK of
+    them; pass a stored table.  The rows of a task are in the order of the
+    days, and so can be written by day without another sort.
     """
-    keyed = with_day_key(positions.withColumn("day", F.to_date("ts")))
-    return classify_trips(keyed, towers, stops, corrected, key=DAY_KEY, keep=["day", "epoch_ms"])
+    track = ["day", "imsi"]
+    parts = max(positions.sparkSession.sparkContext.defaultParallelism, positions.count() // POSITIONS_PER_TASK + 1)
+    spread = positions.withColumn("day", F.to_date("ts")).repartition(parts, *track)
+    return classify_trips(spread, towers, stops, corrected, key=track, keep=["day", "epoch_ms"])
 
 
 def labelled_points(

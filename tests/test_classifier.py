@@ -87,3 +87,9 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     df = to_points(spark, shuffled).repartition(5)
     out = classify(df).select("imsi", "ts", "base_mode", "mode", "damped_speed").collect()
     assert {(r["imsi"], r["ts"]): (r["base_mode"], r["mode"], r["damped_speed"]) for r in out} == base
+
+
+def test_a_task_sorts_its_points_twice(spark):
+    points = to_points(spark, enrich(golden()))
+    plan = classify(points)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2

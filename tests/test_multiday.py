@@ -70,3 +70,14 @@ def test_backtest_uses_earlier_days_only(spark):
     assert speeds(changed)[days[2], "new", "10-11"] > 0
     errors = forecast.forecast_errors(tested).first()
     assert errors["forecast_rmse"] < errors["plain_rmse"]
+
+
+def test_tasks_of_a_week_are_bounded_by_their_positions(spark, monkeypatch):
+    rows = [(f"s{i}", dt.datetime(2018, 10, 8 + i % 7, 8, i % 60), i, "1-1", 123.3, 41.6) for i in range(2000)]
+    stored = spark.createDataFrame(rows, "imsi string, ts timestamp_ntz, epoch_ms bigint, cell string, lon double, lat double")
+    towers = spark.createDataFrame([("1-1", 123.3, 41.6)], "cell string, lon double, lat double")
+    stops = spark.createDataFrame([(1, 123.3, 41.6, "公交", "a")], "stop_id bigint, lon double, lat double, kind string, name string")
+    monkeypatch.setattr(pipelines, "POSITIONS_PER_TASK", 50)
+    points = pipelines.classify_days(stored, towers, stops)
+    per_task = [r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 150
