@@ -30,8 +30,12 @@ def local_time(epoch_ms, tz: str = DEFAULT_ZONE) -> Column:
     """
     e = _col(epoch_ms)
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    utc = F.timestamp_add("SECOND", F.floor(e / 1000), epoch)
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    seconds = F.floor(e / 1000)
+    zone = _zone(tz)
+    if isinstance(zone, _dt.timezone):  # a fixed offset needs no look at the zone's rules
+        local = F.timestamp_add("SECOND", seconds + int(zone.utcoffset(None).total_seconds()), epoch)
+    else:
+        local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_add("SECOND", seconds, epoch))
     return F.when((e >= 0) & (e <= _MAX_EPOCH_MS), local)
 
 

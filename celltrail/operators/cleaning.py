@@ -113,14 +113,15 @@ def with_cell_key(df: DataFrame) -> DataFrame:
 def clean_signals(raw: DataFrame, day: dt.date | None = DEFAULT_DAY, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Typed, locally timed records that pass validation; repeats are kept.
 
-    The null checks are also stated as plain predicates so they reach the
+    The rules are those of :func:`with_validation`, each as a filter of its
+    own, so that every field is tested once.  The null checks reach the
     Parquet scan (row groups whose statistics show only nulls are skipped).
     """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ("time_ms", "imsi", "lac_id", "cell_id")])
-    return (
-        with_validation(raw.where(present), day, tz)
-        .where(F.col("reason").isNull())
-        .select("epoch_ms", "ts", "imsi", "lac_id", "cell_id", "cell")
+    valid = drop_masked_ids(drop_bad_times(drop_blank_fields(raw.where(present))))
+    epoch = F.col("time_ms").try_cast("bigint")
+    return with_cell_key(filter_day(valid, day, tz).where(epoch.isNotNull())).select(
+        epoch.alias("epoch_ms"), local_time(epoch, tz).alias("ts"), "imsi", "lac_id", "cell_id", "cell"
     )
 
 
@@ -169,6 +170,7 @@ def dedup_positions(candidates: DataFrame, key: str = "imsi") -> DataFrame:
 
 RANK_BITS = 36  # tower ranks below 2**36; the day offset in ms takes the 27 bits above
 ROW_BITS = 24  # of these, rows in one sorted partition
+FURTHEST_ZONE_MS = 18 * 3_600_000  # no local time is further from UTC
 
 
 def ranked_towers(towers: DataFrame) -> DataFrame:
@@ -204,8 +206,16 @@ def build_positions(
     if day is None:
         return dedup_positions(geocode(clean, towers))
     start, _ = epoch_bounds_of_day(day, tz)
+    return _first_of_each_second(clean, towers, F.lit(start))
+
+
+def _first_of_each_second(clean: DataFrame, towers: DataFrame, start: Column) -> DataFrame:
+    """The winner per (imsi, ts) by packed longs; ``start`` is an epoch_ms less than 37 hours before the record's.
+
+    ``start`` may depend on ``ts`` but on no other column.
+    """
     ranked = ranked_towers(towers)
-    packed = F.shiftleft(F.col("epoch_ms") - F.lit(start), RANK_BITS) + F.col("rank")
+    packed = F.shiftleft(F.col("epoch_ms") - start, RANK_BITS) + F.col("rank")
     best = (
         clean.join(ranked.select("cell", "rank"), "cell", "inner")
         .groupBy("imsi", "ts")
@@ -214,7 +224,7 @@ def build_positions(
     decoded = best.select(
         "imsi",
         "ts",
-        (F.shiftright("k", RANK_BITS) + F.lit(start)).alias("epoch_ms"),
+        (F.shiftright("k", RANK_BITS) + start).alias("epoch_ms"),
         (F.col("k") - F.shiftleft(F.shiftright("k", RANK_BITS), RANK_BITS)).alias("rank"),
     )
     return decoded.join(ranked, "rank", "inner").select("imsi", "ts", "epoch_ms", "cell", "lon", "lat")
@@ -223,10 +233,15 @@ def build_positions(
 def build_positions_of_days(
     raw: DataFrame, towers: DataFrame, first_day: dt.date, last_day: dt.date, tz: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """Positions of all local days from ``first_day`` to ``last_day``, as :func:`build_positions` gives each."""
+    """Positions of all local days from ``first_day`` to ``last_day``, as :func:`build_positions` gives each.
+
+    The packed longs hold the milliseconds since the local second as read on
+    a UTC clock, 18 hours earlier; no zone is further from UTC than that.
+    """
     start, end = epoch_bounds_of_day(first_day, tz)[0], epoch_bounds_of_day(last_day, tz)[1]
     clean = clean_signals(raw, None, tz).where((F.col("epoch_ms") >= start) & (F.col("epoch_ms") < end))
-    return dedup_positions(geocode(clean, towers))
+    on_utc_clock = F.timestamp_diff("SECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("ts")) * 1000
+    return _first_of_each_second(clean, towers, on_utc_clock - FURTHEST_ZONE_MS)
 
 
 def signal_quality_report(

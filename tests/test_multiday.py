@@ -81,3 +81,16 @@ def test_tasks_of_a_week_are_bounded_by_their_positions(spark, monkeypatch):
     points = pipelines.classify_days(stored, towers, stops)
     per_task = [r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000 and max(per_task) < 150
+
+
+def test_first_record_of_a_local_second_wins_when_clocks_go_back(spark):
+    hour = dt.datetime(2018, 10, 28, 0, 30, tzinfo=dt.UTC).timestamp()  # 02:30 in Berlin, and again an hour later
+    times = [hour + 3600, hour + 0.7, hour + 0.2, hour + 86400]
+    raw = spark.createDataFrame([(str(round(t * 1000)), "s", "1", c) for t in times for c in "21"], "time_ms string, imsi string, lac_id string, cell_id string")
+    towers = spark.createDataFrame([("1-1", 13.4, 52.5), ("1-2", 13.5, 52.5), ("1-1", 13.3, 52.6)], "cell string, lon double, lat double")
+    days, zone = (dt.date(2018, 10, 28), dt.date(2018, 10, 29)), "Europe/Berlin"
+    got = cleaning.build_positions_of_days(raw, towers, *days, zone)
+    want = cleaning.dedup_positions(cleaning.geocode(cleaning.clean_signals(raw, None, zone), towers))
+    rows = lambda df: sorted(tuple(r[c] for c in ("imsi", "ts", "epoch_ms", "cell", "lon", "lat")) for r in df.collect())
+    assert rows(got) == rows(want) and len(rows(got)) == 2
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()  # it would hold a whole scan in memory
