@@ -51,9 +51,18 @@ def station_directory(stops: DataFrame) -> DataFrame:
 
 
 def nearby_index(points: DataFrame, key: str = "imsi") -> DataFrame:
-    """Per point and distinct stop name in its list, the largest listed distance."""
-    items = points.select(key, "ts", F.inline("nearest"))
-    return items.groupBy(key, "ts", "name").agg(F.max("distance_m").alias("distance_m"))
+    """Per point and distinct stop name in its list, the largest listed distance.
+
+    Points are unique per subscriber and second, so each list is reduced
+    where it is: the entries, several times as many as the points, are never
+    grouped, which would spill them to disk.
+    """
+    names = F.array_distinct(F.transform("nearest", lambda e: e["name"]))
+    distances = lambda name: F.transform(F.filter("nearest", lambda e: e["name"] == name), lambda e: e["distance_m"])
+    farthest = F.transform(names, lambda name: F.struct(name.alias("name"), F.array_max(distances(name)).alias("distance_m")))
+    plain = F.transform("nearest", lambda e: F.struct(e["name"].alias("name"), e["distance_m"].alias("distance_m")))
+    entries = F.when(F.size(names) == F.size("nearest"), plain).otherwise(farthest)
+    return points.select(key, "ts", F.inline(entries))
 
 
 def valid_time_param(p: Column) -> Column:
