@@ -322,7 +322,7 @@ def publish_itinerary_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving indexes (database 4): time axis, initial positions, per person, second, station, point."""
     # Six indexes read the same positions: materialise them once.
-    pos = cut_lineage(positions(spark, data_dir))
+    pos = materialize(positions(spark, data_dir))
     pts = pipelines.classify_trips(pos, _towers(spark, data_dir), _stops(spark, data_dir))
     return publishing.serving_index_entries(pos, pts, _stops(spark, data_dir))
 
