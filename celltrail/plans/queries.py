@@ -284,7 +284,11 @@ def parse_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled points as saved text lines, ordered by numeric subscriber id and time."""
-    return saved_points.export_point_lines(points(spark, data_dir))
+    in_order = saved_points.by_subscriber_number(positions(spark, data_dir))
+    labelled = pipelines.classify_trips(
+        in_order, _towers(spark, data_dir), _stops(spark, data_dir), key=saved_points.LINE_ORDER, keep=saved_points.LINE_ORDER[:1]
+    )
+    return saved_points.export_point_lines(labelled)
 
 
 def congestion_from_saved_points(spark: SparkSession, data_dir: str) -> DataFrame:

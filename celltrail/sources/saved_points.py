@@ -90,14 +90,31 @@ def point_lines(points: DataFrame, speed_col: str = "damped_speed") -> DataFrame
         to_label(F.col("mode"), MODE_LABELS),
         F.lit("}"),
     )
-    return points.select(line.alias("line"), "imsi", "ts")
+    return points.select(line.alias("line"), *[c for c in [*LINE_ORDER, "ts"] if c in points.columns])
+
+
+LINE_ORDER = ["imsi_number", "imsi"]  # of the subscribers in a folder of lines; their points are in time order
+
+
+def _with_number(df: DataFrame) -> DataFrame:
+    return df if LINE_ORDER[0] in df.columns else df.withColumn(LINE_ORDER[0], F.col("imsi").try_cast("decimal(38,0)"))
+
+
+def by_subscriber_number(positions: DataFrame) -> DataFrame:
+    """Positions dealt out by ranges of LINE_ORDER, whose number column is added.
+
+    Trajectories keyed by LINE_ORDER then come out in the order of
+    :func:`export_point_lines`, which needn't shuffle the long lines, nor
+    label the points a first time to find the ranges.
+    """
+    return _with_number(positions).repartitionByRange(*LINE_ORDER)
 
 
 def export_point_lines(points: DataFrame, speed_col: str = "damped_speed") -> DataFrame:
     """Saved lines ordered by subscriber id read as a number, then time."""
     return (
-        point_lines(points, speed_col)
-        .orderBy(F.col("imsi").try_cast("decimal(38,0)"), F.col("imsi"), F.col("ts"))
+        point_lines(_with_number(points), speed_col)
+        .orderBy(*LINE_ORDER, "ts")
         .select("line")
     )
 

@@ -21,5 +21,18 @@ LINES = [
 ]
 
 
+def test_lines_are_exported_in_order_without_shuffling_them(spark, small_dir):
+    text = plan_text(queries.export_point_lines(spark, small_dir))
+    assert text.count("rangepartitioning(") == 1
+    assert text.index("Window [") < text.index("rangepartitioning(")  # the positions are dealt out, before they are labelled
+
+
+def test_exported_lines_are_ordered_by_number(spark):
+    points = saved_points.parse_saved_points(spark.createDataFrame(LINES[:1], "line string")).withColumnRenamed("speed", "damped_speed")
+    ids = spark.createDataFrame([("10",), ("9",), ("009",), ("x",)], "imsi string")
+    lines = saved_points.export_point_lines(points.drop("imsi").crossJoin(ids))
+    assert [r["line"].split(",")[0] for r in lines.collect()] == ["x", "009", "9", "10"]
+
+
 def test_serving_index_reads_stored_positions(spark, small_dir):
     assert "ExistingRDD" not in plan_text(queries.publish_serving_index(spark, small_dir))
