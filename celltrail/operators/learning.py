@@ -39,7 +39,13 @@ FEATURES = [
 
 
 def point_features(points: DataFrame, key: str = "imsi") -> DataFrame:
-    """Add the feature columns; every window looks only at earlier points."""
+    """Add the feature columns; every window looks only at earlier points.
+
+    Points that have them already are returned as they are, so a stored table
+    of features can serve both training and prediction.
+    """
+    if all(c in points.columns for c in FEATURES):
+        return points
     w = Window.partitionBy(key).orderBy("ts")
     past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = F.transform("nearest", lambda e: e["name"])

@@ -500,7 +500,8 @@ def travel_mode_model(spark: SparkSession, data_dir: str, model_dir: str | None
     The model goes to ``model_dir``, by default a new folder below the
     session's shared one; the log names it with the held-out accuracy.
     """
-    saved = _saved(spark, data_dir)
+    # Training reads the features many times.
+    saved = materialize(learning.point_features(_saved(spark, data_dir)).select("imsi", "ts", "mode", *learning.FEATURES))
     model = learning.train_mode_model(saved)
     model_dir = model_dir or keyed_log.job_folder(spark, "travel_mode_model")
     model.write().save(model_dir)

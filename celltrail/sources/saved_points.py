@@ -10,6 +10,7 @@ and reading round-trip exactly (speed comes back as the damped speed).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,49 +21,38 @@ from celltrail.functions.labels import MODE_LABELS, from_label, to_label
 
 MIN_FIELDS = 9
 WHOLE_METRES = "^[0-9]+(\\.0+)?\\z"
+POINT_FIELDS = ["imsi", "ts", "distance_m", "dt_s", "speed", "cell", "lon", "lat", "nearest", "mode"]
+
+
+def _once(value: F.Column, name: str) -> F.Column:
+    """``value`` as a column that filters and later columns read instead of evaluating it again."""
+    return F.explode(F.array(value)).alias(name)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    f = F.split(F.col("line"), ",")
+    f = F.col("_f")
 
     def field(i: int) -> F.Column:
         return F.try_element_at(f, F.lit(i))
 
-    coord = unpack_coord(field(7))
-    nearest = unpack_stations(field(8))
     dist_txt = field(3)
-    parsed = lines.select(
-        "line",
-        F.size(f).alias("_n"),
+    split = lines.select("line", _once(F.split("line", ","), "_f"))
+    typed = F.struct(
         field(1).alias("imsi"),
         parse_stamp(field(2)).alias("ts"),
         F.when(dist_txt.rlike(WHOLE_METRES), F.regexp_extract(dist_txt, "^([0-9]+)", 1).try_cast("bigint")).alias("distance_m"),
         F.when(field(4).rlike("^[0-9]+\\z"), field(4).try_cast("bigint")).alias("dt_s"),
         F.when(field(5).rlike("^[0-9]+(\\.[0-9]+)?\\z"), field(5).try_cast("double")).alias("speed"),
         field(6).alias("cell"),
-        coord["lon"].alias("lon"),
-        coord["lat"].alias("lat"),
-        nearest.alias("nearest"),
+        unpack_coord(field(7)).alias("coord"),
+        unpack_stations(field(8)).alias("nearest"),
         from_label(field(9), MODE_LABELS).alias("mode"),
-        F.array(*[field(i) for i in range(1, MIN_FIELDS + 1)]).alias("_fields"),
-    )
-    ok = (
-        (F.col("_n") >= MIN_FIELDS)
-        & (F.size(F.array_compact("_fields")) == MIN_FIELDS)
-        & ~F.array_contains("_fields", "")
-        & F.col("ts").isNotNull()
-        & F.col("distance_m").isNotNull()
-        & F.col("dt_s").isNotNull()
-        & F.col("speed").isNotNull()
-        & F.col("lon").isNotNull()
-        & F.col("lat").isNotNull()
-        & F.col("nearest").isNotNull()
-        & F.col("mode").isNotNull()
     )
-    return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-
-
-POINT_FIELDS = ["imsi", "ts", "distance_m", "dt_s", "speed", "cell", "lon", "lat", "nearest", "mode"]
+    fields = F.slice(f, 1, MIN_FIELDS)
+    parsed = split.select("line", ((F.size(f) >= MIN_FIELDS) & ~F.array_contains(fields, "")).alias("_full"), _once(typed, "_p"))
+    values = {c: F.col(f"_p.coord.{c}" if c in ("lon", "lat") else f"_p.{c}") for c in POINT_FIELDS}
+    ok = reduce(lambda x, y: x & y, [v.isNotNull() for v in values.values()], F.col("_full"))
+    return parsed.select("line", *[v.alias(c) for c, v in values.items()], F.coalesce(ok, F.lit(False)).alias("_ok"))
 
 
 def parse_saved_points(lines: DataFrame) -> DataFrame:

@@ -34,5 +34,20 @@ def test_exported_lines_are_ordered_by_number(spark):
     assert [r["line"].split(",")[0] for r in lines.collect()] == ["x", "009", "9", "10"]
 
 
+def test_saved_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame(LINES, "line string")
+    points = saved_points.parse_saved_points(lines)
+    filters = re.findall(r"Filter [^\n]*", plan_text(points))
+    assert filters and not any("regexp" in f or "split(" in f for f in filters)
+    assert [(r["imsi"], [tuple(s) for s in r["nearest"]]) for r in points.collect()] == [("10", [("a", 10), ("b", 20)])]
+    assert saved_points.quarantine_saved_lines(lines).count() == 5
+
+
+def test_stored_features_are_not_computed_again(spark):
+    points = saved_points.parse_saved_points(spark.createDataFrame(LINES, "line string"))
+    features = learning.point_features(points)
+    assert learning.point_features(features) is features
+
+
 def test_serving_index_reads_stored_positions(spark, small_dir):
     assert "ExistingRDD" not in plan_text(queries.publish_serving_index(spark, small_dir))
