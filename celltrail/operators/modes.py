@@ -92,19 +92,29 @@ def with_stop_facts(points: DataFrame) -> DataFrame:
     )
 
 
+BEFORE = ["_before", "_stops_before"]
+
+
+def with_stops_before(points: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
+    """Look up the previous point's stops: ``_before`` is null on the first point.
+
+    Called just before the motion is computed, it shares that one's window.
+    """
+    if all(c in points.columns for c in BEFORE):
+        return points
+    w = newest_first(key)
+    return points.select("*", F.lead(F.lit(1)).over(w).alias(BEFORE[0]), F.lead("stops_key").over(w).alias(BEFORE[1]))
+
+
 def with_step_kind(points: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
     """Add ``step``: first, moved, drift or still."""
-    w = newest_first(key)
-    names = F.col("stops_key")
-    prev_names = F.lead(names).over(w)
-    first = F.lead(F.lit(1)).over(w).isNull()
     step = (
-        F.when(first, F.lit("first"))
-        .when(~names.eqNullSafe(prev_names), F.lit("moved"))
+        F.when(F.col("_before").isNull(), F.lit("first"))
+        .when(~F.col("stops_key").eqNullSafe(F.col("_stops_before")), F.lit("moved"))
         .when(F.col("distance_m") != 0, F.lit("drift"))
         .otherwise(F.lit("still"))
     )
-    return points.withColumn("step", step)
+    return with_stops_before(points, key).withColumn("step", step).drop(*BEFORE)
 
 
 def with_base_mode(

@@ -47,7 +47,7 @@ def with_motion(positions: DataFrame, key: str | list[str] = "imsi") -> DataFram
         F.when(first, F.lit(0).cast("bigint"))
         .otherwise(F.timestamp_diff("SECOND", prev_ts, F.col("ts")))
         .alias("dt_s"),
-        F.when(first, F.lit(0).cast("bigint"))
+        F.when(first | (prev_lon == F.col("lon")) & (prev_lat == F.col("lat")), F.lit(0).cast("bigint"))
         .otherwise(distance_m(prev_lon, prev_lat, F.col("lon"), F.col("lat")))
         .alias("distance_m"),
     )

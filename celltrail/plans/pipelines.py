@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE
 from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_towers
-from celltrail.operators.modes import classify, near_subway, near_transit
+from celltrail.operators.modes import classify, near_subway, near_transit, with_final_mode, with_stop_facts, with_stops_before
 from celltrail.operators.motion import with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
 from celltrail.sources.shared import materialize
@@ -81,8 +81,12 @@ def classify_trips(
     The trajectory windows carry only compact per-coordinate facts (a name
     list id and two flags); the stop lists themselves are attached once, at
     the end, by a broadcast join on the coordinate.  ``keep`` names further
-    columns of ``positions`` to return.
+    columns of ``positions`` to return.  Points labelled before keep their
+    motion, stops and base modes; only what depends on ``corrected`` is
+    labelled again.
     """
+    if "base_mode" in positions.columns:
+        return with_final_mode(with_stop_facts(positions), key, corrected).select(*POINT_COLUMNS, *keep)
     table = nearest if nearest is not None else coordinate_stops(towers, stops)
     facts = materialize(coordinate_facts(table))
     pts = positions.join(facts, ["lon", "lat"], "left").withColumns(
@@ -93,7 +97,7 @@ def classify_trips(
             "near_subway": F.coalesce("near_subway", F.lit(False)),
         }
     )
-    labelled = classify(with_motion(pts, key), key, corrected)
+    labelled = classify(with_motion(with_stops_before(pts, key), key), key, corrected)
     out = labelled.join(table, ["lon", "lat"], "left").withColumn(
         "nearest", F.coalesce(F.col("nearest"), F.array().cast(NEAREST_TYPE))
     )

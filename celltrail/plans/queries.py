@@ -31,7 +31,6 @@ from celltrail.operators import (
     transfers,
     transit,
 )
-from celltrail.operators.lineage import cut_lineage
 from celltrail.operators.motion import with_motion
 from celltrail.plans import jobs, pipelines
 from celltrail.sources import daily, kv_store, saved_points, tables
@@ -333,11 +332,13 @@ def publish_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store holding the legacy congestion and places, updated with the corrected ones."""
-    # Both versions classify the same positions: materialise them once.
-    pos = cut_lineage(positions(spark, data_dir))
+    # Four analyses read the labelled points: materialise them once, with both versions' labels.
     towers, stops = _towers(spark, data_dir), _stops(spark, data_dir)
-    legacy = pipelines.classify_trips(pos, towers, stops)
-    fixed = pipelines.classify_trips(pos, towers, stops, corrected=True)
+    legacy = pipelines.classify_trips(positions(spark, data_dir), towers, stops)
+    both = legacy.withColumns({"legacy_mode": F.col("mode"), "legacy_speed": F.col("damped_speed")})
+    both = materialize(pipelines.classify_trips(both, towers, stops, corrected=True, keep=["legacy_mode", "legacy_speed"]))
+    legacy = both.withColumns({"mode": F.col("legacy_mode"), "damped_speed": F.col("legacy_speed")})
+    fixed = both.drop("legacy_mode", "legacy_speed")
     old = publishing.as_entries(
         publishing.congestion_kv(congestion.station_congestion(legacy, stops)).unionByName(
             publishing.places_kv(stays.home_work_places(legacy))

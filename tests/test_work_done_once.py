@@ -49,5 +49,14 @@ def test_stored_features_are_not_computed_again(spark):
     assert learning.point_features(features) is features
 
 
+def test_labelled_points_get_the_other_labels_without_another_walk(spark, small_dir):
+    towers, stops = queries._towers(spark, small_dir), queries._stops(spark, small_dir)
+    positions = materialize(queries.build_positions(spark, small_dir))
+    again = pipelines.classify_trips(materialize(pipelines.classify_trips(positions, towers, stops)), towers, stops, corrected=True)
+    want = pipelines.classify_trips(positions, towers, stops, corrected=True)
+    assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
+    assert plan_text(again).count("Window [") == 1
+
+
 def test_serving_index_reads_stored_positions(spark, small_dir):
     assert "ExistingRDD" not in plan_text(queries.publish_serving_index(spark, small_dir))
