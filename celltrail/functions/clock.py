@@ -69,8 +69,9 @@ def hour_slot(ts) -> Column:
 
 def in_service_hours(ts) -> Column:
     """Transit runs strictly between 06:00:00 and 22:00:00."""
-    tod = time_of_day(ts)
-    return (tod > 60000) & (tod < 220000)
+    t = _col(ts)
+    h = F.hour(t)  # only the first hour needs the minute and second
+    return (h >= 6) & (h < 22) & ((h > 6) | (F.minute(t) > 0) | (F.second(t) > 0))
 
 
 def is_deep_night(ts) -> Column:

@@ -58,5 +58,9 @@ def test_labelled_points_get_the_other_labels_without_another_walk(spark, small_
     assert plan_text(again).count("Window [") == 1
 
 
+def test_the_classifier_looks_at_previous_points_once(spark, small_dir):
+    assert plan_text(queries.classify_trips(spark, small_dir)).count("Window [") == 6
+
+
 def test_serving_index_reads_stored_positions(spark, small_dir):
     assert "ExistingRDD" not in plan_text(queries.publish_serving_index(spark, small_dir))
