@@ -61,6 +61,11 @@ def time_of_day(ts) -> Column:
     return F.hour(t) * 10000 + F.minute(t) * 100 + F.second(t)
 
 
+def local_seconds(ts) -> Column:
+    """Whole seconds between 1970-01-01 00:00:00 and ``ts``, both on the local clock."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), _col(ts))
+
+
 def hour_slot(ts) -> Column:
     """Hour slot label ``hh-kk`` with kk = (hh + 1) mod 24: '00-01' ... '23-00'."""
     h = F.hour(_col(ts))

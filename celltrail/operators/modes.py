@@ -37,10 +37,8 @@ base car and subway after one.  With ``corrected=True`` a base subway near a
 subway stop stays subway, and one far from it becomes car after a base car,
 else bus.  Finally vehicle speeds are damped.
 
-All windows share the partitioning by subscriber, so the whole classifier
-costs one shuffle of the positions.  They use two orders only, which keeps a
-task at two sorts: newest first, to see where each run of still points ends,
-and then by time for everything that depends on earlier points.
+All windows share the partitioning by subscriber and the order by time, so the
+whole classifier costs one shuffle and one sort of the positions.
 """
 
 from __future__ import annotations
@@ -48,9 +46,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrail.functions.clock import in_service_hours
+from celltrail.functions.clock import in_service_hours, local_seconds
 from celltrail.functions.rounding import ROAD_LIMIT, WALK_LIMIT, damped_speed
-from celltrail.operators.motion import newest_first, trajectory_window
+from celltrail.operators.motion import trajectory_window
 
 MODES = ["stay", "walk", "bus", "subway", "car"]
 SUBWAY_MARKER = "地铁"  # stop names containing this are subway stations
@@ -93,6 +91,7 @@ def with_stop_facts(points: DataFrame) -> DataFrame:
 
 
 BEFORE = ["_before", "_stops_before"]
+CAR_SO_FAR = "car_so_far"  # whether this point's or an earlier base mode is car
 
 
 def with_stops_before(points: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
@@ -102,8 +101,8 @@ def with_stops_before(points: DataFrame, key: str | list[str] = "imsi") -> DataF
     """
     if all(c in points.columns for c in BEFORE):
         return points
-    w = newest_first(key)
-    return points.select("*", F.lead(F.lit(1)).over(w).alias(BEFORE[0]), F.lead("stops_key").over(w).alias(BEFORE[1]))
+    w = trajectory_window(key)
+    return points.select("*", F.lag(F.lit(1)).over(w).alias(BEFORE[0]), F.lag("stops_key").over(w).alias(BEFORE[1]))
 
 
 def with_step_kind(points: DataFrame, key: str | list[str] = "imsi") -> DataFrame:
@@ -124,21 +123,24 @@ def with_base_mode(
     fast: float = ROAD_LIMIT,
     dwell_s: int = DWELL_S,
 ) -> DataFrame:
-    """Add ``base_mode`` from step kind, transit context, speed and dwell."""
-    later = newest_first(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Add ``base_mode`` from step kind, transit context, speed and dwell, and ``car_so_far``."""
     w = trajectory_window(key)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = with_step_kind(with_stop_facts(points), key)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = with_step_kind(with_stop_facts(points), key).withColumn("_second", local_seconds("ts"))
     still = F.col("step") == "still"
     # A run of still points lasts from the point before it to its last point, which
     # is the one before the next point that isn't still, or the trajectory's last.
-    before = F.timestamp_add("SECOND", -F.col("dt_s"), F.col("ts"))
-    run_end = F.coalesce(F.last(F.when(~still, before), ignorenulls=True).over(later), F.first("ts").over(later))
-    df = df.withColumn("_run_end", run_end)
+    df = df.withColumn("_before_move", F.when(~still, F.col("_second") - F.col("dt_s")))
     df = df.withColumns(
-        {"_run_start": F.last(F.when(~still, F.col("ts")), ignorenulls=True).over(running), "_prev_step": F.lag("step").over(w)}
+        {
+            "_run_end": F.coalesce(F.expr("lead(_before_move) IGNORE NULLS").over(w), F.last("_second").over(whole)),
+            "_run_start": F.last(F.when(~still, F.col("_second")), ignorenulls=True).over(running),
+            "_prev_step": F.lag("step").over(w),
+        }
     )
-    long_run = still & (F.timestamp_diff("SECOND", F.col("_run_start"), F.col("_run_end")) > dwell_s)
+    long_run = still & (F.col("_run_end") - F.col("_run_start") > dwell_s)
     ctx = in_service_hours("ts") & F.col("near_transit")
     v = F.col("speed")
     moved_mode = F.when(ctx, F.when(v > fast, "subway").otherwise("bus")).otherwise(
@@ -153,26 +155,30 @@ def with_base_mode(
         .when(F.col("_prev_step").isin("first", "still"), restart_mode)
     )
     df = df.withColumns({"_seed": seed, "_starts": F.col("step").isin("first", "moved") | long_run})
-    df = df.withColumns(
-        {"_seg": F.count_if(F.col("_starts")).over(running), "_place": F.count(F.lit(1)).over(running)}
-    )
-    # The greatest of these belongs to the current segment: its first vehicle, or its start if it has none.
-    vehicle = F.col("_seed").isin("bus", "car")
-    mark = F.struct("_seg", vehicle.alias("vehicle"), (-F.col("_place")).alias("order"), F.when(vehicle, F.col("_seed")).alias("seed"))
-    ridden = F.max(F.when(F.col("_starts") | vehicle, mark)).over(running)["seed"]
+    # Of a segment's vehicles only the first counts: none since the segment's start.
+    vehicle = F.coalesce(F.col("_seed").isin("bus", "car"), F.lit(False))
+    riding = F.last(F.when(F.col("_starts") | vehicle, vehicle), ignorenulls=True).over(earlier)
+    df = df.withColumn("_riding", riding)
+    boards = vehicle & (F.col("_starts") | ~F.coalesce("_riding", F.lit(False)))
+    df = df.withColumn("_ride", F.when(boards, F.col("_seed")).when(F.col("_starts"), F.lit("none")))
+    ridden = F.last("_ride", ignorenulls=True).over(running)
     # Every segment's first point has a seed, so the latest one is never an earlier segment's.
     latest = F.last("_seed", ignorenulls=True).over(running)
-    return df.withColumn("base_mode", F.coalesce(ridden, latest)).drop(
-        "_run_end", "_run_start", "_prev_step", "_seed", "_starts", "_seg", "_place", "step"
+    car_so_far = F.coalesce(F.max(F.col("_ride") == "car").over(running), F.lit(False))
+    return df.withColumns({"base_mode": F.when(ridden == "none", latest).otherwise(ridden), CAR_SO_FAR: car_so_far}).drop(
+        "_second", "_before_move", "_run_end", "_run_start", "_prev_step", "_seed", "_starts", "_riding", "_ride", "step"
     )
 
 
 def with_final_mode(points: DataFrame, key: str | list[str] = "imsi", corrected: bool = False) -> DataFrame:
-    """Add ``mode`` (relabelled) and ``damped_speed``."""
-    running = Window.partitionBy(key).orderBy("ts").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    seen_car = F.max((F.col("base_mode") == "car").cast("int")).over(running) == 1
+    """Add ``mode`` (relabelled) and ``damped_speed``.
+
+    Stored points without ``car_so_far`` get it from their base modes.
+    """
+    if CAR_SO_FAR not in points.columns:
+        running = trajectory_window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        points = points.withColumn(CAR_SO_FAR, F.max(F.col("base_mode") == "car").over(running))
+    seen_car = F.col(CAR_SO_FAR)
     base = F.col("base_mode")
     sub = F.col("near_subway")
     if corrected:
@@ -184,7 +190,7 @@ def with_final_mode(points: DataFrame, key: str | list[str] = "imsi", corrected:
         .when(base == "subway", subway_mode)
         .otherwise(base)
     )
-    df = points.withColumn("mode", mode)
+    df = points.withColumn("mode", mode).drop(CAR_SO_FAR)
     return df.withColumn("damped_speed", damped_speed("mode", "speed"))
 
 

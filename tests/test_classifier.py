@@ -92,4 +92,5 @@ def test_input_order_and_partitioning_do_not_matter(spark):
 def test_a_task_sorts_its_points_twice(spark):
     points = to_points(spark, enrich(golden()))
     plan = classify(points)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Sort [") == 2
+    # One sort is enough: where a run of still points ends is looked up in the same order.
+    assert plan.count("Sort [") == 1

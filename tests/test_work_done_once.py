@@ -59,7 +59,7 @@ def test_labelled_points_get_the_other_labels_without_another_walk(spark, small_
 
 
 def test_the_classifier_looks_at_previous_points_once(spark, small_dir):
-    assert plan_text(queries.classify_trips(spark, small_dir)).count("Window [") == 6
+    assert plan_text(queries.classify_trips(spark, small_dir)).count("Window [") == 4
 
 
 def test_serving_index_reads_stored_positions(spark, small_dir):
