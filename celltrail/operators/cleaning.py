@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.clock import DEFAULT_ZONE, epoch_bounds_of_day, local_time
-from celltrail.sources.shared import materialize
+from celltrail.sources.shared import materialize, spread
 
 DEFAULT_DAY = dt.date(2018, 10, 3)
 MASK_PATTERN = "[*^#]"  # characters that mark a masked subscriber id
@@ -209,18 +209,18 @@ def build_positions(
     return _first_of_each_second(clean, towers, F.lit(start))
 
 
-def _first_of_each_second(clean: DataFrame, towers: DataFrame, start: Column) -> DataFrame:
+def _first_of_each_second(clean: DataFrame, towers: DataFrame, start: Column, n_rows: int | None = None) -> DataFrame:
     """The winner per (imsi, ts) by packed longs; ``start`` is an epoch_ms less than 37 hours before the record's.
 
-    ``start`` may depend on ``ts`` but on no other column.
+    ``start`` may depend on ``ts`` but on no other column.  With ``n_rows``, at
+    most how many records there are, they are dealt out by second first.
     """
     ranked = ranked_towers(towers)
     packed = F.shiftleft(F.col("epoch_ms") - start, RANK_BITS) + F.col("rank")
-    best = (
-        clean.join(ranked.select("cell", "rank"), "cell", "inner")
-        .groupBy("imsi", "ts")
-        .agg(F.min(packed).alias("k"))
-    )
+    placed = clean.join(ranked.select("cell", "rank"), "cell", "inner").select("imsi", "ts", packed.alias("k"))
+    if n_rows is not None:
+        placed = spread(placed, "imsi", "ts", n_rows=n_rows)
+    best = placed.groupBy("imsi", "ts").agg(F.min("k").alias("k"))
     decoded = best.select(
         "imsi",
         "ts",
@@ -237,11 +237,13 @@ def build_positions_of_days(
 
     The packed longs hold the milliseconds since the local second as read on
     a UTC clock, 18 hours earlier; no zone is further from UTC than that.
+    The records are dealt out by second before they are reduced, so that the
+    memory of a task grows neither with the files nor with the days.
     """
     start, end = epoch_bounds_of_day(first_day, tz)[0], epoch_bounds_of_day(last_day, tz)[1]
     clean = clean_signals(raw, None, tz).where((F.col("epoch_ms") >= start) & (F.col("epoch_ms") < end))
     on_utc_clock = F.timestamp_diff("SECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("ts")) * 1000
-    return _first_of_each_second(clean, towers, on_utc_clock - FURTHEST_ZONE_MS)
+    return _first_of_each_second(clean, towers, on_utc_clock - FURTHEST_ZONE_MS, raw.count())
 
 
 def signal_quality_report(

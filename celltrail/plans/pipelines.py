@@ -19,7 +19,7 @@ from celltrail.operators.cleaning import DEFAULT_DAY, build_positions, located_t
 from celltrail.operators.modes import classify, near_subway, near_transit, with_final_mode, with_stop_facts, with_stops_before
 from celltrail.operators.motion import with_motion
 from celltrail.operators.spatial import K_NEAREST, nearest_stops_of_coordinates
-from celltrail.sources.shared import materialize
+from celltrail.sources.shared import ROWS_PER_TASK, materialize, spread
 
 POINT_COLUMNS = [
     "imsi",
@@ -35,7 +35,7 @@ POINT_COLUMNS = [
     "mode",
     "damped_speed",
 ]
-POSITIONS_PER_TASK = 500_000  # of several days; a task needs about 600 bytes of memory for each
+POSITIONS_PER_TASK = ROWS_PER_TASK  # of several days
 NEAREST_TYPE = "array<struct<name:string,distance_m:bigint>>"
 
 
@@ -113,9 +113,8 @@ def classify_days(positions: DataFrame, towers: DataFrame, stops: DataFrame, cor
     days, and so can be written by day without another sort.
     """
     track = ["day", "imsi"]
-    parts = max(positions.sparkSession.sparkContext.defaultParallelism, positions.count() // POSITIONS_PER_TASK + 1)
-    spread = positions.withColumn("day", F.to_date("ts")).repartition(parts, *track)
-    return classify_trips(spread, towers, stops, corrected, key=track, keep=["day", "epoch_ms"])
+    tracks = spread(positions.withColumn("day", F.to_date("ts")), *track, per_task=POSITIONS_PER_TASK)
+    return classify_trips(tracks, towers, stops, corrected, key=track, keep=["day", "epoch_ms"])
 
 
 def labelled_points(

@@ -24,6 +24,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+ROWS_PER_TASK = 500_000  # a task that labels positions needs about 600 bytes of memory for each
+
+
+def spread(df: DataFrame, *keys: str, n_rows: int | None = None, per_task: int | None = None) -> DataFrame:
+    """Deal rows out by ``keys`` over as many tasks as their number asks for.
+
+    A task's memory then doesn't grow with the table, whatever number of
+    shuffle partitions is set.  Without ``n_rows``, at most how many rows
+    there are, they are counted; pass a stored table then.
+    """
+    n_rows = df.count() if n_rows is None else n_rows
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, n_rows // (per_task or ROWS_PER_TASK) + 1)
+    return df.repartition(parts, *keys)
+
+
 def materialize(df: DataFrame, *partitions: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared folder and read it back.
 

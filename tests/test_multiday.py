@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from celltrail.operators import cleaning, congestion, forecast, itinerary, publi
 from celltrail.operators.modes import classify
 from celltrail.operators.motion import DAY_KEY, with_day_key
 from celltrail.plans import jobs, pipelines, queries
-from celltrail.sources import tables
+from celltrail.sources import shared, tables
 from celltrail.sources.shared import materialize
 from test_classifier import to_points
+from test_plans import plan_text
 from trajectories import enrich, random_trajectories
 
 
@@ -94,3 +96,11 @@ def test_first_record_of_a_local_second_wins_when_clocks_go_back(spark):
     rows = lambda df: sorted(tuple(r[c] for c in ("imsi", "ts", "epoch_ms", "cell", "lon", "lat")) for r in df.collect())
     assert rows(got) == rows(want) and len(rows(got)) == 2
     assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()  # it would hold a whole scan in memory
+
+
+def test_a_week_of_records_is_reduced_in_as_many_tasks_as_it_needs(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(shared, "ROWS_PER_TASK", 50)
+    raw = tables.read_signal_records(spark, f"{small_dir}/signal_history.parquet")
+    found = cleaning.build_positions_of_days(raw, queries._towers(spark, small_dir), *queries.WEEK)
+    shuffles = re.findall(r"hashpartitioning\(imsi#\d+, ts#\d+, (\d+)\)", plan_text(found))
+    assert shuffles == [str(raw.count() // 50 + 1)]
