@@ -104,3 +104,13 @@ def test_a_week_of_records_is_reduced_in_as_many_tasks_as_it_needs(spark, small_
     found = cleaning.build_positions_of_days(raw, queries._towers(spark, small_dir), *queries.WEEK)
     shuffles = re.findall(r"hashpartitioning\(imsi#\d+, ts#\d+, (\d+)\)", plan_text(found))
     assert shuffles == [str(raw.count() // 50 + 1)]
+
+
+def test_a_published_day_is_compressed_in_as_many_tasks_as_it_needs(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(shared, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(jobs.kv_store, "upsert_kv_store", lambda entries, *args, **options: entries)
+    day = queries.WEEK[0]
+    points = materialize(queries._points_of_days(spark, small_dir, day, day))
+    entries = jobs.publish_day(points, queries._stops(spark, small_dir), day, "unused")
+    shuffles = re.findall(r"hashpartitioning\(imsi#\d+, (\d+)\)", plan_text(entries))
+    assert set(shuffles) == {str(points.count() // 50 + 1)}
